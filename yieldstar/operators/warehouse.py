@@ -86,12 +86,15 @@ def arrival_time() -> Column:
 def rank_versions(raw: DataFrame) -> DataFrame:
     """Number the versions of each yield_id, 1 being the one that counts.
 
-    The latest arrival wins; on a tie the greater yield_mt (NULL lowest); the
-    remaining order only makes exact re-sent copies deterministic.
+    The latest arrival wins; on a tie the greater yield_mt (NULL lowest); then
+    the more complete row (a re-sent copy may arrive with fields blanked);
+    then each column in table order, greater first and NULL last, which
+    makes the choice total and the same in any engine.
     """
+    filled = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in raw.columns), F.lit(0))
     w = Window.partitionBy("yield_id").orderBy(
-        arrival_time().desc_nulls_last(), F.col("yield_mt").desc_nulls_last(),
-        F.col("created_at").desc_nulls_last(), F.xxhash64(*raw.columns).desc())
+        arrival_time().desc_nulls_last(), F.col("yield_mt").desc_nulls_last(), filled.desc(),
+        *[F.col(c).desc_nulls_last() for c in raw.columns if c != "yield_id"])
     return raw.withColumn("_version", F.row_number().over(w))
 
 
