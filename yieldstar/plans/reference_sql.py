@@ -89,9 +89,11 @@ def _split_args(args: str) -> list[str]:
 def statement(name: str) -> str:
     """The full statement for ``name``: the shared CTEs and its own body."""
     body = (SQL_DIR / f"{name}.sql").read_text()
-    if body.lstrip().upper().startswith("-- STANDALONE"):
+    first = body.lstrip().splitlines()[0].strip().lower()
+    if first.startswith("-- standalone"):
         return _render(body)
-    prefix = (SQL_DIR / "_warehouse.sql").read_text()
+    base = first.split(":", 1)[1].strip() if first.startswith("-- prefix:") else "_warehouse"
+    prefix = (SQL_DIR / f"{base}.sql").read_text()
     return _render(prefix.rstrip().rstrip(",") + ",\n" + body)
 
 
