@@ -80,6 +80,18 @@ class TableStore:
             return None
         return json.loads(self._fs.read_text(f"{self._commits(name)}/{names[-1]}"))
 
+    def history(self, name: str) -> list[dict]:
+        """Metadata of every committed version of ``name``, oldest first."""
+        names = sorted(n for n in self._fs.list_names(self._commits(name)) if n.endswith(".json"))
+        return [json.loads(self._fs.read_text(f"{self._commits(name)}/{n}")) for n in names]
+
+    def read_record(self, record: dict) -> DataFrame:
+        """The version of a table described by a commit record."""
+        from pyspark.sql.types import StructType
+        schema = StructType.fromJson(json.loads(record["schema"]))
+        return (self.spark.read.schema(schema).option("basePath", record["location"])
+                .parquet(record["location"]).select(*schema.fieldNames()))
+
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
@@ -105,10 +117,7 @@ class TableStore:
         record = self.current(name)
         if record is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        from pyspark.sql.types import StructType
-        schema = StructType.fromJson(json.loads(record["schema"]))
-        return (self.spark.read.schema(schema).option("basePath", record["location"])
-                .parquet(record["location"]).select(*schema.fieldNames()))
+        return self.read_record(record)
 
 
 def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:

@@ -53,11 +53,21 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_raw(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read raw table ``name`` as a file stream with its declared schema."""
+    """Read raw table ``name`` as a file stream with its declared schema.
+
+    The table may be one file or a folder of files; new files appearing under
+    it are picked up by later micro-batches.
+    """
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(jvm_path).isDirectory():
+        # The file source wants a folder or a glob; a one-file glob names the file.
+        path = path[:-1] + "[" + path[-1] + "]"
+    return reader.parquet(path)
 
 
 class RawTables:
