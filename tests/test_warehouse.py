@@ -139,3 +139,16 @@ def test_farm_data_quality_corrections(spark):
     assert (rows[1]["reports"], rows[1]["distinct_reports"], rows[1]["corrected_ids"]) == (4, 2, 1)
     assert rows[9]["late_reports"] == 1 and rows[9]["known_farm"] is False
     assert rows[2]["reports"] == 0 and rows[2]["known_farm"] is True
+
+
+def test_copies_and_corrections_are_all_accounted_for(spark):
+    cal = calendar_dimension(spark)
+    raw = frame(spark, "yield_report",
+                [report(1, 20250101, y=10) for _ in range(5)]
+                + [report(1, 20250101, y=12, updated="2025-02-01 00:00:00") for _ in range(3)]
+                + [report(2, 20250101, y=7, period="QUARTERLY")])
+    kept, rejected = wh.yield_load(raw, cal, farms(spark), crops(spark))
+    assert [(r["yield_id"], r["yield_mt"]) for r in kept.collect()] == [(1, Decimal("12.00"))]
+    reasons = sorted((r["yield_id"], r["reject_reason"], str(r["yield_mt"])) for r in rejected.collect())
+    assert reasons == [(1, "superseded", "10.00")] * 5 + [(1, "superseded", "12.00")] * 2 \
+        + [(2, "period_type_invalid", "7.00")]

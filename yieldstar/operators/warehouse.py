@@ -108,14 +108,13 @@ def _key_flags(df: DataFrame, calendar: DataFrame, farm: DataFrame, crop: DataFr
                input_type: DataFrame | None = None) -> DataFrame:
     cal = F.broadcast(calendar.select("date_id", F.col("year").alias("_year"),
                                       F.lit(True).alias("_date_ok")))
+    # Each dimension's key is unique, so these left joins never multiply rows.
     out = df.join(cal, "date_id", "left")
-    out = out.join(farm.select("farm_id", F.lit(True).alias("_farm_ok")).dropDuplicates(["farm_id"]),
-                   "farm_id", "left")
-    out = out.join(F.broadcast(crop.select("crop_id", F.lit(True).alias("_crop_ok"))
-                               .dropDuplicates(["crop_id"])), "crop_id", "left")
+    out = out.join(farm.select("farm_id", F.lit(True).alias("_farm_ok")), "farm_id", "left")
+    out = out.join(F.broadcast(crop.select("crop_id", F.lit(True).alias("_crop_ok"))), "crop_id", "left")
     if input_type is not None:
-        out = out.join(F.broadcast(input_type.select("input_id", F.lit(True).alias("_input_ok"))
-                                   .dropDuplicates(["input_id"])), "input_id", "left")
+        out = out.join(F.broadcast(input_type.select("input_id", F.lit(True).alias("_input_ok"))),
+                       "input_id", "left")
     return out
 
 
@@ -163,20 +162,39 @@ def yield_facts(raw: DataFrame, calendar: DataFrame, farm: DataFrame,
         .select(*YIELD_FACT_COLUMNS)
 
 
+def superseded_rows(raw: DataFrame, winners: DataFrame) -> DataFrame:
+    """Every raw row except one instance of its report's winning version.
+
+    Rows are compared with their winner by a join on yield_id (adaptive
+    execution splits a hot id across tasks); rows whose content differs are
+    superseded, and of the k exact copies of a winner, k − 1 are regenerated
+    from a per-id count.  No id's versions are ever ranked inside one task.
+    """
+    # Struct equality treats NULL fields as equal, as copies require.
+    w = winners.select("yield_id", F.struct(*raw.columns).alias("_win"))
+    j = raw.select("yield_id", F.struct(*raw.columns).alias("_row")).join(w, "yield_id")
+    j = j.withColumn("_same", F.col("_row") == F.col("_win"))
+    differing = j.filter(~F.col("_same")).select("_row.*")
+    copies = j.filter(F.col("_same")).groupBy("yield_id").agg(F.count(F.lit(1)).alias("_k"))
+    extra = (winners.join(copies.filter(F.col("_k") > 1), "yield_id")
+             .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_k"))))
+             .select(*raw.columns))
+    return differing.unionByName(extra).withColumn("reject_reason", F.lit("superseded"))
+
+
 def yield_load(raw: DataFrame, calendar: DataFrame, farm: DataFrame,
                crop: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Kept facts (with ``year``) and quarantined raw rows with a reason.
 
-    Superseded versions and exact copies are quarantined as 'superseded'.
+    Superseded versions and surplus exact copies are quarantined as
+    'superseded', so kept plus quarantined rows account for every raw row.
     """
-    ranked = rank_versions(raw)
-    classified = classify_yield_versions(ranked.filter(F.col("_version") == 1).drop("_version"),
-                                         calendar, farm, crop)
+    winners = latest_versions(raw)
+    classified = classify_yield_versions(winners, calendar, farm, crop)
     kept = yield_fact_rows(classified)
     rejected = (classified.filter(F.col("reject_reason").isNotNull())
                 .select(*raw.columns, "reject_reason")
-                .unionByName(ranked.filter(F.col("_version") > 1)
-                             .select(*raw.columns, F.lit("superseded").alias("reject_reason"))))
+                .unionByName(superseded_rows(raw, winners)))
     return kept, rejected
 
 
