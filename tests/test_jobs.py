@@ -108,3 +108,15 @@ def test_trend_forecast_csv_round_trip(spark, sf0001, tmp_path):
     direct = analysis.trend_forecast(spark, sf0001).select(
         "farm", "crop", "month_label", "forecast_mt", "ci_lower", "ci_upper")
     assert not compare(_rows(back), _rows(direct), back.columns)
+
+
+def test_reports_over_published_warehouse_match_raw(spark, sf0001, tmp_path):
+    from yieldstar.operators import reports
+    from yieldstar.plans.warehouse import Warehouse
+    out = str(tmp_path / "w")
+    build.build_warehouse(spark, sf0001, out=out)
+    published = reports.quarterly_scorecard(Warehouse.published(spark, sf0001, out).monthly)
+    direct = reports.quarterly_scorecard(Warehouse(spark, sf0001).monthly)
+    assert not compare(_rows(published), _rows(direct), direct.columns)
+    plan = published._jdf.queryExecution().executedPlan().toString()
+    assert "period_type" in plan and "MONTHLY" in plan

@@ -87,12 +87,7 @@ def build_warehouse(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     counts.append(("yield_fact", *_write_split(store, y_kept, y_rej, "fact_yield", ("period_type", "year"))))
     i_kept, i_rej = wh.input_load(w.raw.input_usage, w.calendar, w.raw.farm, w.crops, w.input_types)
     counts.append(("input_fact", *_write_split(store, i_kept, i_rej, "fact_inputs", ("year",))))
-    published = Warehouse(spark, root, as_of=as_of)
-    published.__dict__.update({
-        "farms": store.read("dim_farm"), "calendar": store.read("dim_date"),
-        "yield_facts": store.read("fact_yield").select(*wh.YIELD_FACT_COLUMNS),
-        "input_facts": store.read("fact_inputs").select(*wh.INPUT_FACT_COLUMNS)})
-    published.register_views()
+    Warehouse.published(spark, root, store.root, as_of=as_of).register_views()
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_rejected bigint")
 
 

@@ -33,6 +33,27 @@ class Warehouse:
         self.end = end
         self.raw = RawTables(spark, root)
 
+    @classmethod
+    def published(cls, spark: SparkSession, root: str, warehouse_dir: str,
+                  as_of: str = DEFAULT_AS_OF) -> "Warehouse":
+        """A warehouse whose dimensions and facts are the tables committed by a
+        warehouse build under ``warehouse_dir``.
+
+        Reports then read the written fact tables, partitioned by period type
+        and year, so the MONTHLY and date filters prune whole partitions
+        instead of re-deriving facts from the raw feeds.
+        """
+        from ..operators.warehouse import INPUT_FACT_COLUMNS, YIELD_FACT_COLUMNS
+        from ..sources.sinks import TableStore
+        store = TableStore(spark, warehouse_dir)
+        w = cls(spark, root, as_of=as_of)
+        w.__dict__.update({
+            "farms": store.read("dim_farm"), "calendar": store.read("dim_date"),
+            "crops": store.read("dim_crop"), "input_types": store.read("dim_input_type"),
+            "yield_facts": store.read("fact_yield").select(*YIELD_FACT_COLUMNS),
+            "input_facts": store.read("fact_inputs").select(*INPUT_FACT_COLUMNS)})
+        return w
+
     @cached_property
     def calendar(self) -> DataFrame:
         return calendar_dimension(self.spark, self.start, self.end)
