@@ -47,8 +47,8 @@ fact_yield AS (
   SELECT yield_id, date_id, farm_id, crop_id, period_type, area_planted_ha, area_harvested_ha, yield_mt,
          target_yield_mt, CAST(per_ha_d AS DECIMAL(8,3)) AS yield_per_ha,
          CAST(attain_d AS DECIMAL(6,2)) AS attainment_pct, rainfall_mm, avg_temp_c, data_source,
-         coalesce(is_verified, false) AS is_verified, notes, created_at,
-         coalesce(updated_at, created_at) AS updated_at
+         coalesce(is_verified, false) AS is_verified, notes, created_at AT TIME ZONE 'UTC' AS created_at,
+         coalesce(updated_at, created_at) AT TIME ZONE 'UTC' AS updated_at
   FROM fy1
   WHERE yield_mt IS NOT NULL AND period_type IN ('DAILY', 'WEEKLY', 'MONTHLY')
     AND date_id IN (SELECT date_id FROM cal) AND farm_id IN (SELECT farm_id FROM farm)
@@ -80,7 +80,7 @@ fi1 AS (
 fact_inputs AS (
   SELECT input_usage_id, date_id, farm_id, crop_id, input_id, planned_qty, actual_qty, unit_cost_ngn,
          CAST(cost_d AS DECIMAL(14,2)) AS total_cost_ngn, CAST(util_d AS DECIMAL(6,2)) AS utilisation_pct,
-         created_at
+         created_at AT TIME ZONE 'UTC' AS created_at
   FROM fi1
   WHERE date_id IN (SELECT date_id FROM cal) AND farm_id IN (SELECT farm_id FROM farm)
     AND crop_id IN (SELECT crop_id FROM crop) AND input_id IN (SELECT input_id FROM input_type)
