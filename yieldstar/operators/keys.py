@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def assign_ids(rows: DataFrame, order: list[str], start: int, column: str,
+def assign_ids(rows: DataFrame, order: list, start: int, column: str,
                partitions: int | None = None) -> DataFrame:
-    """Number ``rows`` consecutively from ``start`` + 1 in ``order``.
+    """Number ``rows`` consecutively from ``start`` + 1 in ``order`` (column
+    names or sort-order columns).
 
     Rows are range-partitioned and sorted on ``order``; each row's number is
     its position inside its partition plus the row count of all earlier

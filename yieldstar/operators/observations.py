@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import double_ratio, half_even, missing_to_null
 from ..functions.stats import dagostino_k2
+from .sequence import with_previous
 
 OBS_DOUBLES = ("yield_mt", "fertilizer_kg_ha", "labour_mandays_ha", "rainfall_mm", "target_yield_mt")
 SERIES = ("farm", "crop")
@@ -118,11 +119,13 @@ def first_difference(obs: DataFrame, keys=SERIES, value: str = "yield_mt",
     """Value minus the previous row's value per series; rows without both drop.
 
     A missing value stays in place in the order, so it removes two differences.
+    The previous row comes from its global position, not a per-series window.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(date), F.col(value).asc_nulls_last())
-    prev = F.lag(value).over(w)
-    out = obs.select(*keys, date, value, prev.alias(f"prev_{value}"))
+    rows = with_previous(obs.select(*keys, date, value), list(keys),
+                         [F.col(date), F.col(value).asc_nulls_last()], value)
+    out = rows.withColumnRenamed(f"prev1_{value}", f"prev_{value}")
     return (out.filter(F.col(value).isNotNull() & F.col(f"prev_{value}").isNotNull())
+            .select(*keys, date, value, f"prev_{value}")
             .withColumn("diff", F.col(value) - F.col(f"prev_{value}")))
 
 
