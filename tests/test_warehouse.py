@@ -152,3 +152,25 @@ def test_copies_and_corrections_are_all_accounted_for(spark):
     reasons = sorted((r["yield_id"], r["reject_reason"], str(r["yield_mt"])) for r in rejected.collect())
     assert reasons == [(1, "superseded", "10.00")] * 5 + [(1, "superseded", "12.00")] * 2 \
         + [(2, "period_type_invalid", "7.00")]
+
+
+def test_date_functions_on_report_keys(spark):
+    from yieldstar.operators import scalars
+    raw = frame(spark, "yield_report", [report(1, 20220101), report(2, 20250231), report(3, 20251222)])
+    got = {r["date_id"]: r for r in scalars.date_functions(raw, "2025-12-31 00:00:00").collect()}
+    first = got[20220101]
+    assert (first["iso_week"], first["day_of_week"], first["is_weekend"]) == (52, 6, True)
+    assert (first["month_label"], first["quarter_str"], first["week_start"]) == ("Jan 2022", "Q1 2022", dt.date(2021, 12, 27))
+    assert got[20250231]["report_date"] is None
+    assert got[20251222]["in_look_back"] is True and first["in_look_back"] is False
+
+
+def test_string_functions_short_names(spark):
+    from yieldstar.operators import scalars
+    cal = calendar_dimension(spark)
+    f = frame(spark, "farm", [{"farm_id": 1, "farm_code": "F1", "farm_name": "North Agro — Main  Estate", "state": "s"}])
+    facts = wh.yield_facts(frame(spark, "yield_report", [report(1, 20250101, y="12847")]), cal, f, crops(spark))
+    monthly = views.monthly_yield_view(facts, cal, f, crops(spark))
+    row = scalars.string_functions(f, monthly).first()
+    assert row["short_name"] == "North Agro" and row["label"] == "F1: North Agro — Main Estate"
+    assert row["crops_reported"] == "Oil Palm" and row["total_yield_label"] == "12,847"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import forecast, model, observations as ob, statistics as st
+from ..operators.reports import order_report
 from ..session import run_folder
 from ..sources.sinks import write_single_csv
 from ..sources.tables import read_raw
@@ -37,7 +38,8 @@ def monthly_kpi(spark: SparkSession, root: str) -> DataFrame:
 def export_monthly_kpi(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the monthly KPI table as one CSV file and return what it reads back."""
     folder = out or run_folder(spark, "export_monthly_kpi")
-    path = write_single_csv(monthly_kpi(spark, root), folder, "monthly_kpi_export")
+    ordered = order_report(monthly_kpi(spark, root), ["date", "farm", "crop"])
+    path = write_single_csv(ordered, folder, "monthly_kpi_export")
     schema = ("date date, farm string, crop string, yield_mt double, yield_per_ha double, "
               "attainment_pct double, fertilizer_kg_ha double, labour_mandays_ha double, "
               "rainfall_mm double")
@@ -138,7 +140,8 @@ def export_trend_forecast(spark: SparkSession, root: str, out: str | None = None
         "farm", "crop", F.col("month_label").alias("Month"), F.col("forecast_mt").alias("Forecast_MT"),
         F.col("ci_lower").alias("CI_Lower"), F.col("ci_upper").alias("CI_Upper"))
     folder = out or run_folder(spark, "export_trend_forecast")
-    path = write_single_csv(f, folder, "trend_forecast")
+    path = write_single_csv(order_report(f.withColumn("_m", F.to_date("Month", "MMM yyyy")), ["farm", "crop", "_m"])
+                            .drop("_m"), folder, "trend_forecast")
     schema = "farm string, crop string, Month string, Forecast_MT double, CI_Lower double, CI_Upper double"
     return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
 

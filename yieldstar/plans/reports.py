@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import quality, reports, views
+from ..operators import quality, reports, scalars, views
 from ..sources.calendar import calendar_dimension as _calendar
 from .warehouse import Warehouse
 
@@ -126,3 +126,20 @@ def farm_data_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def report_lateness(spark: SparkSession, root: str) -> DataFrame:
     return quality.report_lateness(Warehouse(spark, root).raw.yield_report)
+
+
+def date_functions(spark: SparkSession, root: str) -> DataFrame:
+    """Date parts of every report date key in the yield feed."""
+    w = Warehouse(spark, root)
+    return scalars.date_functions(w.raw.yield_report, w.as_of)
+
+
+def string_functions(spark: SparkSession, root: str) -> DataFrame:
+    """Farm name helpers: short names, labels, crop lists and formatted totals."""
+    w = Warehouse(spark, root)
+    return scalars.string_functions(w.farms, w.monthly)
+
+
+def numeric_functions(spark: SparkSession, root: str) -> DataFrame:
+    """Rounding rules, guarded ratios, defaults and casts over the yield facts."""
+    return scalars.numeric_functions(Warehouse(spark, root).yield_facts)
