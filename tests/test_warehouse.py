@@ -169,7 +169,7 @@ def test_string_functions_short_names(spark):
     from yieldstar.operators import scalars
     cal = calendar_dimension(spark)
     f = frame(spark, "farm", [{"farm_id": 1, "farm_code": "F1", "farm_name": "North Agro — Main  Estate", "state": "s"}])
-    facts = wh.yield_facts(frame(spark, "yield_report", [report(1, 20250101, y="12847")]), cal, f, crops(spark))
+    facts = wh.yield_facts(frame(spark, "yield_report", [report(1, 20250101, y="12847", t="13000")]), cal, f, crops(spark))
     monthly = views.monthly_yield_view(facts, cal, f, crops(spark))
     row = scalars.string_functions(f, monthly).first()
     assert row["short_name"] == "North Agro" and row["label"] == "F1: North Agro — Main Estate"
