@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what many queries return.
+"""DuckDB statements stating what many queries return.
 
 Each statement reads the raw tables, registered as views under their own
 names, and re-derives the warehouse from them in shared CTEs (calendar, farm
