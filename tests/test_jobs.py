@@ -96,7 +96,10 @@ def test_monthly_kpi_csv_round_trip(spark, sf0001, tmp_path):
     files = glob.glob(str(tmp_path / "csv" / "monthly_kpi_export" / "*.csv"))
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
-        header = next(csv.reader(fh))
+        reader = csv.reader(fh)
+        header = next(reader)
+        keys = [(r[0], r[1], r[2]) for r in reader]
+    assert keys == sorted(keys, key=lambda k: (k[0], k[1].encode(), k[2].encode()))
     assert header == ["date", "farm", "crop", "yield_mt", "yield_per_ha", "attainment_pct",
                       "fertilizer_kg_ha", "labour_mandays_ha", "rainfall_mm"]
     direct = analysis.monthly_kpi(spark, sf0001)

@@ -123,14 +123,38 @@ class TableStore:
 def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Write ``df`` as one UTF-8 CSV file with a header row and ISO dates.
 
-    The rows are gathered into one partition by ``coalesce(1)``: an export for
-    BI tools is one file by definition, and its size is that of the report,
-    not of the fact tables it summarises.  Returns the path of the file.
+    The rows are formatted in parallel into header-less part files (in the
+    DataFrame's partition order, so a sorted DataFrame stays sorted); the
+    parts are then joined behind one header line by the Hadoop file system,
+    a byte copy that never passes rows through Python or a single Spark task.
+    The temporary parts, made by this call, are removed afterwards.
+    Returns the path of the file.
     """
     out = f"{folder.rstrip('/')}/{file_name}"
-    (df.coalesce(1).write.mode("errorifexists")
-       .option("header", True).option("encoding", "UTF-8")
+    parts = f"{out}/_parts"
+    (df.write.mode("errorifexists").option("header", False).option("encoding", "UTF-8")
        .option("dateFormat", "yyyy-MM-dd").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-       .csv(out))
+       .csv(parts))
     fs = _FileSystem(df.sparkSession, out)
-    return fs.single_part(out, ".csv")
+    target = f"{out}/{file_name}.csv"
+    header = ",".join(_csv_field(c) for c in df.columns) + "\n"
+    stream = fs.fs.create(fs.path(target), False)
+    try:
+        stream.write(bytearray(header.encode("utf-8")))
+        io = fs._jvm.org.apache.hadoop.io.IOUtils
+        for name in sorted(n for n in fs.list_names(parts) if n.endswith(".csv")):
+            source = fs.fs.open(fs.path(f"{parts}/{name}"))
+            try:
+                io.copyBytes(source, stream, 1 << 20, False)
+            finally:
+                source.close()
+    finally:
+        stream.close()
+    fs.fs.delete(fs.path(parts), True)
+    return target
+
+
+def _csv_field(name: str) -> str:
+    if any(ch in name for ch in ',"\n'):
+        return '"' + name.replace('"', '""') + '"'
+    return name
