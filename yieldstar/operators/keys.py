@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def assign_ids(rows: DataFrame, order: list, start: int, column: str,
                partitions: int | None = None) -> DataFrame:
@@ -18,6 +20,7 @@ def assign_ids(rows: DataFrame, order: list, start: int, column: str,
     checkpointed to the session's checkpoint folder so that both uses see the
     same partitioning.
     """
+    checkpoint_root(rows.sparkSession)
     n = partitions or rows.sparkSession.sparkContext.defaultParallelism
     local = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
              .withColumn("_pid", F.spark_partition_id())
