@@ -52,6 +52,14 @@ def input_rows(facts: DataFrame, calendar: DataFrame, farms: DataFrame, crops: D
                   "input_id"))
 
 
+def input_calendar_rows(facts: DataFrame, calendar: DataFrame, input_types: DataFrame) -> DataFrame:
+    """Input facts with their calendar quarter and input category only."""
+    cal = F.broadcast(calendar.select("date_id", "year", "quarter", "quarter_str"))
+    it = F.broadcast(input_types.select("input_id", "input_code",
+                                        F.col("category").alias("input_category")))
+    return facts.join(cal, "date_id").join(it, "input_id")
+
+
 UTILISATION_KEYS = ["year", "quarter_str", "farm_name", "crop_name", "input_name",
                     "input_category", "unit"]
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dashboard as db, forecast, quality
+from ..operators import dashboard as db, forecast, quality, views
 from ..session import run_folder
 from .warehouse import Warehouse
 
@@ -20,8 +20,13 @@ def revenue_kpi_card(spark: SparkSession, root: str) -> DataFrame:
     return db.revenue_kpi_card(w.monthly_with("crop_id"), w.raw.crop_price)
 
 
+def _input_quarters(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return views.input_calendar_rows(w.input_facts, w.calendar, w.input_types)
+
+
 def utilisation_kpi_card(spark: SparkSession, root: str) -> DataFrame:
-    return db.utilisation_kpi_card(Warehouse(spark, root).input_rows)
+    return db.utilisation_kpi_card(_input_quarters(spark, root))
 
 
 def completeness_kpi_card(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +41,7 @@ def crop_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def input_plan_status(spark: SparkSession, root: str) -> DataFrame:
-    return db.input_plan_status(Warehouse(spark, root).input_rows)
+    return db.input_plan_status(_input_quarters(spark, root))
 
 
 def farm_scorecard(spark: SparkSession, root: str, year: int | None = None,

@@ -1,6 +1,8 @@
 g AS (
   SELECT year, quarter_str, input_category AS category, sum(actual_qty) AS a, sum(planned_qty) AS p
-  FROM ir WHERE planned_qty IS NOT NULL AND actual_qty IS NOT NULL GROUP BY year, quarter_str, input_category
+  FROM (SELECT fi.*, c.year, c.quarter_str, it.category AS input_category
+        FROM fact_inputs fi JOIN cal c ON c.date_id = fi.date_id JOIN input_type it ON it.input_id = fi.input_id) x
+  WHERE planned_qty IS NOT NULL AND actual_qty IS NOT NULL GROUP BY year, quarter_str, input_category
 ),
 u AS (SELECT year, quarter_str, category,
              CAST(CASE WHEN p > 0 THEN {{hq:{{cents:a}} * 100|{{cents:p}}|1}} END AS DECIMAL(20,1)) AS utilisation_pct FROM g),
