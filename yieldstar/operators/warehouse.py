@@ -73,11 +73,6 @@ def conform_farms(farm: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
     return kept, rejected
 
 
-def conform_lookup(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Crop and input-type rows load unchanged; nothing is rejected."""
-    return df, df.limit(0).withColumn("reject_reason", F.lit(None).cast("string"))
-
-
 def arrival_time() -> Column:
     """When a raw yield row arrived: its update stamp, else its creation stamp."""
     return F.coalesce(F.col("updated_at"), F.col("created_at"))
