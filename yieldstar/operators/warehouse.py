@@ -178,13 +178,14 @@ def superseded_rows(raw: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def yield_load(raw: DataFrame, calendar: DataFrame, farm: DataFrame,
-               crop: DataFrame) -> tuple[DataFrame, DataFrame]:
+               crop: DataFrame, winners: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Kept facts (with ``year``) and quarantined raw rows with a reason.
 
     Superseded versions and surplus exact copies are quarantined as
     'superseded', so kept plus quarantined rows account for every raw row.
+    ``winners`` may be given when the caller has already staged them.
     """
-    winners = latest_versions(raw)
+    winners = latest_versions(raw) if winners is None else winners
     classified = classify_yield_versions(winners, calendar, farm, crop)
     kept = yield_fact_rows(classified)
     rejected = (classified.filter(F.col("reject_reason").isNotNull())
@@ -230,9 +231,15 @@ def input_facts(raw: DataFrame, calendar: DataFrame, farm: DataFrame, crop: Data
 
 
 def input_load(raw: DataFrame, calendar: DataFrame, farm: DataFrame, crop: DataFrame,
-               input_type: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Kept input facts (with ``year``) and rejected raw rows with a reason."""
+               input_type: DataFrame, stage=None) -> tuple[DataFrame, DataFrame]:
+    """Kept input facts (with ``year``) and rejected raw rows with a reason.
+
+    ``stage`` (such as ``DataFrame.checkpoint``) is applied to the classified
+    rows that both outputs are cut from.
+    """
     classified = classify_input_rows(raw, calendar, farm, crop, input_type)
+    if stage is not None:
+        classified = stage(classified)
     rejected = classified.filter(F.col("reject_reason").isNotNull()).select(*raw.columns, "reject_reason")
     return input_fact_rows(classified), rejected
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import warehouse as wh
-from ..session import run_folder
+from ..session import checkpoint_root, run_folder
 from ..sources.sinks import TableStore
 from .warehouse import DEFAULT_AS_OF, Warehouse
 
@@ -22,9 +22,22 @@ DEFAULT_WATERMARK = "2025-07-01 00:00:00"
 
 
 def _store(spark: SparkSession, out: str | None, job: str) -> TableStore:
+    checkpoint_root(spark)
     return TableStore(spark, out or run_folder(spark, job))
 
 
+def _staged_yield_load(w: Warehouse, raw: DataFrame):
+    """The yield load with its winning versions checkpointed once, so the fact
+    table and the quarantine are both cut from one ranking."""
+    winners = wh.latest_versions(raw).checkpoint(eager=True)
+    return wh.yield_load(raw, w.calendar, w.raw.farm, w.crops, winners=winners)
+
+
+def _staged_input_load(w: Warehouse, raw: DataFrame):
+    return wh.input_load(raw, w.calendar, w.raw.farm, w.crops, w.input_types,
+                         stage=lambda df: df.checkpoint(eager=True))
+
+
 def load_farm_dimension(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                         out: str | None = None) -> DataFrame:
     """Write the conformed farm dimension (replacing the previous version) and
@@ -52,7 +65,7 @@ def ingest_yield_reports(spark: SparkSession, root: str, out: str | None = None)
     reason.  Returns the fact table."""
     w = Warehouse(spark, root)
     store = _store(spark, out, "ingest_yield_reports")
-    kept, rejected = wh.yield_load(w.raw.yield_report, w.calendar, w.raw.farm, w.crops)
+    kept, rejected = _staged_yield_load(w, w.raw.yield_report)
     _write_split(store, kept, rejected, "fact_yield", ("period_type", "year"))
     return store.read("fact_yield").select(*wh.YIELD_FACT_COLUMNS)
 
@@ -62,7 +75,7 @@ def ingest_input_usage(spark: SparkSession, root: str, out: str | None = None) -
     rows with unknown keys, dates or overflowing values go to quarantine."""
     w = Warehouse(spark, root)
     store = _store(spark, out, "ingest_input_usage")
-    kept, rejected = wh.input_load(w.raw.input_usage, w.calendar, w.raw.farm, w.crops, w.input_types)
+    kept, rejected = _staged_input_load(w, w.raw.input_usage)
     _write_split(store, kept, rejected, "fact_inputs", ("year",))
     return store.read("fact_inputs").select(*wh.INPUT_FACT_COLUMNS)
 
@@ -83,9 +96,9 @@ def build_warehouse(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     cal = Observation("calendar")
     store.write(w.calendar.observe(cal, F.count(F.lit(1)).alias("n")), "dim_date")
     counts.append(("calendar", int(cal.get["n"]), 0))
-    y_kept, y_rej = wh.yield_load(w.raw.yield_report, w.calendar, w.raw.farm, w.crops)
+    y_kept, y_rej = _staged_yield_load(w, w.raw.yield_report)
     counts.append(("yield_fact", *_write_split(store, y_kept, y_rej, "fact_yield", ("period_type", "year"))))
-    i_kept, i_rej = wh.input_load(w.raw.input_usage, w.calendar, w.raw.farm, w.crops, w.input_types)
+    i_kept, i_rej = _staged_input_load(w, w.raw.input_usage)
     counts.append(("input_fact", *_write_split(store, i_kept, i_rej, "fact_inputs", ("year",))))
     Warehouse.published(spark, root, store.root, as_of=as_of).register_views()
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_rejected bigint")
