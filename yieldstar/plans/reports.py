@@ -19,16 +19,17 @@ def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_yield_view(spark: SparkSession, root: str) -> DataFrame:
     """The monthly yield view, also published for SQL as ``vw_monthly_yield``."""
-    w = Warehouse(spark, root)
-    w.register_views()
-    return w.monthly
+    monthly = Warehouse(spark, root).monthly
+    monthly.createOrReplaceTempView("vw_monthly_yield")
+    return monthly
 
 
 def input_utilisation_view(spark: SparkSession, root: str) -> DataFrame:
     """The input utilisation view, also published for SQL as ``vw_input_utilisation``."""
     w = Warehouse(spark, root)
-    w.register_views()
-    return views.input_utilisation_view(w.input_facts, w.calendar, w.farms, w.crops, w.input_types)
+    view = views.input_utilisation_view(w.input_facts, w.calendar, w.farms, w.crops, w.input_types)
+    view.createOrReplaceTempView("vw_input_utilisation")
+    return view
 
 
 def slice_monthly_yield(spark: SparkSession, root: str, crops: list[str] | None = None,

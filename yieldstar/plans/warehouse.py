@@ -93,15 +93,23 @@ class Warehouse:
         return views.input_rows(self.input_facts, self.calendar, self.farms, self.crops,
                                 self.input_types)
 
-    def register_views(self) -> list[str]:
-        """Publish tables and both views as temporary views for SQL."""
-        names = {
-            "dim_farm": self.farms, "dim_crop": self.crops, "dim_date": self.calendar,
-            "dim_input_type": self.input_types, "fact_yield": self.yield_facts,
-            "fact_inputs": self.input_facts, "vw_monthly_yield": self.monthly,
-            "vw_input_utilisation": views.input_utilisation_view(
+    def view(self, name: str) -> DataFrame:
+        """A publishable table or view by its SQL name."""
+        builders = {
+            "dim_farm": lambda: self.farms, "dim_crop": lambda: self.crops,
+            "dim_date": lambda: self.calendar, "dim_input_type": lambda: self.input_types,
+            "fact_yield": lambda: self.yield_facts, "fact_inputs": lambda: self.input_facts,
+            "vw_monthly_yield": lambda: self.monthly,
+            "vw_input_utilisation": lambda: views.input_utilisation_view(
                 self.input_facts, self.calendar, self.farms, self.crops, self.input_types),
         }
-        for name, df in names.items():
-            df.createOrReplaceTempView(name)
+        return builders[name]()
+
+    VIEW_NAMES = ("dim_farm", "dim_crop", "dim_date", "dim_input_type", "fact_yield",
+                  "fact_inputs", "vw_monthly_yield", "vw_input_utilisation")
+
+    def register_views(self, names: tuple[str, ...] = VIEW_NAMES) -> list[str]:
+        """Publish tables and views (all by default) as temporary views for SQL."""
+        for name in names:
+            self.view(name).createOrReplaceTempView(name)
         return sorted(names)
