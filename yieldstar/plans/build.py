@@ -120,14 +120,15 @@ def incremental_yield_load(spark: SparkSession, root: str, watermark: str = DEFA
     current = store.current("fact_yield")
     if current is None:
         before = raw.filter(arrival < F.lit(watermark).cast("timestamp"))
-        kept, rejected = wh.yield_load(before, w.calendar, w.raw.farm, w.crops)
+        kept, rejected = _staged_yield_load(w, before)
         store.write(kept, "fact_yield", ("period_type", "year"), meta={"watermark": None})
         store.write(rejected, "quarantine_fact_yield")
         current = store.current("fact_yield")
     if current.get("watermark") != watermark:
         batch = raw.filter(arrival >= F.lit(watermark).cast("timestamp"))
         stored = store.read("fact_yield")
-        merged, rejected = wh.merge_yield_batch(stored, batch, w.calendar, w.raw.farm, w.crops)
+        merged, rejected = wh.merge_yield_batch(stored, batch, w.calendar, w.raw.farm, w.crops,
+                                                winners=wh.latest_versions(batch).checkpoint(eager=True))
         merged = merged.join(F.broadcast(w.calendar.select("date_id", "year")), "date_id")
         store.write(merged.select(*wh.YIELD_FACT_COLUMNS, "year"), "fact_yield",
                     ("period_type", "year"), meta={"watermark": watermark})
