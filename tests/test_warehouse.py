@@ -174,3 +174,24 @@ def test_string_functions_short_names(spark):
     row = scalars.string_functions(f, monthly).first()
     assert row["short_name"] == "North Agro" and row["label"] == "F1: North Agro — Main Estate"
     assert row["crops_reported"] == "Oil Palm" and row["total_yield_label"] == "12,847"
+
+
+def test_yield_anomalies_against_brute_force(spark):
+    import math
+
+    cal = calendar_dimension(spark)
+    values = [10, 11, 9, 10, 12, 10, 11, 40, 10, 9, 1]
+    raw = frame(spark, "yield_report", [report(i + 1, 20240101 + 100 * i if i < 9 else 20241001 + 100 * (i - 9),
+                                               y=v, harvested=1) for i, v in enumerate(values)])
+    facts = wh.yield_facts(raw, cal, farms(spark), crops(spark))
+    monthly = views.monthly_yield_view(facts, cal, farms(spark), crops(spark))
+    got = {r["yield_id"]: r["robust_z"] for r in quality.yield_anomalies(monthly).collect()}
+
+    def lower_median(xs):
+        xs = sorted(xs)
+        return xs[math.ceil(0.5 * len(xs)) - 1]
+
+    med = lower_median(values)
+    mad = lower_median([abs(v - med) for v in values])
+    expected = {i + 1: 0.6745 * (v - med) / mad for i, v in enumerate(values) if abs(0.6745 * (v - med) / mad) > 3.5}
+    assert set(got) == set(expected) and all(math.isclose(got[k], expected[k]) for k in got)

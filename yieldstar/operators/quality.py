@@ -210,3 +210,27 @@ def orphan_keys(facts: dict[str, DataFrame], dims: dict[str, DataFrame],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def yield_anomalies(monthly: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
+    """Monthly reports whose yield per hectare lies far from their farm-crop's
+    own history: robust z = 0.6745 × (value − median) / MAD above ``threshold``.
+
+    Median and median absolute deviation come from ``percentile_approx``, a
+    mergeable sketch, so a series of any size is summarised without gathering
+    its values in one task.  Series with a zero MAD flag nothing.
+    """
+    keys = ["farm_code", "crop_name"]
+    rows = (monthly.filter(F.col("yield_per_ha").isNotNull())
+            .select("yield_id", "report_month", *keys, "farm_name",
+                    F.col("yield_per_ha").cast("double").alias("_v")))
+    med = rows.groupBy(*keys).agg(F.percentile_approx("_v", 0.5, accuracy).alias("median_per_ha"),
+                                  F.count(F.lit(1)).alias("reports_in_series"))
+    dev = rows.join(med, keys).withColumn("_d", F.abs(F.col("_v") - F.col("median_per_ha")))
+    mad = dev.groupBy(*keys).agg(F.percentile_approx("_d", 0.5, accuracy).alias("mad_per_ha"))
+    out = dev.join(mad, keys).withColumn(
+        "robust_z", F.when(F.col("mad_per_ha") > 0,
+                           F.lit(0.6745) * (F.col("_v") - F.col("median_per_ha")) / F.col("mad_per_ha")))
+    return out.filter(F.abs(F.col("robust_z")) > threshold).select(
+        "yield_id", "report_month", *keys, "farm_name", F.col("_v").alias("yield_per_ha"),
+        "median_per_ha", "mad_per_ha", "robust_z", "reports_in_series")

@@ -144,3 +144,8 @@ def string_functions(spark: SparkSession, root: str) -> DataFrame:
 def numeric_functions(spark: SparkSession, root: str) -> DataFrame:
     """Rounding rules, guarded ratios, defaults and casts over the yield facts."""
     return scalars.numeric_functions(Warehouse(spark, root).yield_facts)
+
+
+def yield_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly reports far outside their farm-crop's usual yield per hectare."""
+    return quality.yield_anomalies(Warehouse(spark, root).monthly)
