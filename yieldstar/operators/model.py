@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Numeric model features, in model order, and the name of the intercept row.
 BASE_FEATURES = ("fertilizer_kg_ha", "labour_mandays_ha", "rainfall_mm", "month")
 INTERCEPT = "(intercept)"
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import arrived_late, date_from_id, date_to_id, days_late
 from .warehouse import VALID_PERIODS, WIDTH_LIMITS, width_failure
 
+# Crops and years (first and last) the completeness audit expects monthly reports for.
 AUDIT_CROPS = ("Oil Palm", "Maize", "Cassava")
 AUDIT_YEARS = (2023, 2025)
 
@@ -110,6 +111,7 @@ def farm_data_quality(raw: DataFrame, farm: DataFrame) -> DataFrame:
         F.coalesce("known_farm", F.lit(False)).alias("known_farm"))
 
 
+# Arrival-lag buckets in days, in display order.
 LATENESS_BUCKETS = ("0-1", "2-7", "8-14", "15-30", "31-90", "91+")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import half_even
 from ..functions.stats import pearson_from_moments, student_t_two_sided_p
 
+# Observation columns of the correlation matrix, in display order.
 CORRELATION_COLUMNS = ("yield_mt", "fertilizer_kg_ha", "labour_mandays_ha", "rainfall_mm",
                        "area_planted_ha")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import fits_decimal
 
+# Reporting periods a yield report may declare, matched exactly (case and blanks count).
 VALID_PERIODS = ("DAILY", "WEEKLY", "MONTHLY")
 
 YIELD_FACT_COLUMNS = [
