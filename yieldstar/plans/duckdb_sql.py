@@ -34,9 +34,35 @@ def even(expr: str, k: int) -> str:
     return f"(round_even(({expr}) * {float(10 ** k)}, 0) / {float(10 ** k)})"
 
 
+def _beta_fraction(a: str, b: str, x: str, terms: int = 300) -> str:
+    """The incomplete beta continued fraction, evaluated from its tail."""
+    d = (f"list_transform(range(1, {terms + 1}), lambda k: CASE WHEN k % 2 = 0 "
+         f"THEN (k // 2) * ({b} - k // 2) * {x} / (({a} + k - 1) * ({a} + k)) "
+         f"ELSE -({a} + (k - 1) // 2) * ({a} + {b} + (k - 1) // 2) * {x} / (({a} + k - 1) * ({a} + k)) END)")
+    return f"(1.0 / list_reduce(list_prepend(1.0, list_reverse({d})), lambda acc, e: 1 + e / acc))"
+
+
+def _beta_direct(a: str, b: str, x: str) -> str:
+    front = f"exp(lgamma({a} + {b}) - lgamma({a}) - lgamma({b}) + {a} * ln({x}) + {b} * ln(1 - {x}))"
+    return f"({front} * {_beta_fraction(a, b, x)} / {a})"
+
+
+def regularized_beta(a: str, b: str, x: str) -> str:
+    """I_x(a, b) as a DuckDB expression (continued fraction with the usual symmetry)."""
+    a, b, x = f"({a})", f"({b})", f"({x})"
+    return (f"(CASE WHEN {x} <= 0 THEN 0.0 WHEN {x} >= 1 THEN 1.0 "
+            f"WHEN {x} < ({a} + 1) / ({a} + {b} + 2) THEN {_beta_direct(a, b, x)} "
+            f"ELSE 1 - {_beta_direct(b, a, f'(1 - {x})')} END)")
+
+
+def t_two_sided(t: str, df: str) -> str:
+    """Two-sided tail probability of Student's t with ``df`` degrees of freedom."""
+    return regularized_beta(f"({df}) / 2.0", "0.5", f"({df}) / (({df}) + ({t}) * ({t}))")
+
+
 def _render(text: str) -> str:
-    """Expand the ``{{hq:num|den|k}}``, ``{{cents:expr|scale}}`` and
-    ``{{even:expr|k}}`` markers of a statement file."""
+    """Expand the ``{{hq:num|den|k}}``, ``{{cents:expr|scale}}``,
+    ``{{even:expr|k}}`` and ``{{tp:t|df}}`` markers of a statement file."""
     out, i = [], 0
     while True:
         j = text.find("{{", i)
@@ -65,6 +91,8 @@ def _render(text: str) -> str:
             out.append(cents(parts[0], int(parts[1]) if len(parts) > 1 else 2))
         elif kind == "even":
             out.append(even(parts[0], int(parts[1])))
+        elif kind == "tp":
+            out.append(t_two_sided(parts[0], parts[1]))
         else:
             raise ValueError(kind)
         i = k
