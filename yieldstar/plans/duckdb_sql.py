@@ -25,8 +25,9 @@ def hq(num: str, den: str, k: int) -> str:
     DECIMAL; ``num`` and ``den`` are integer expressions and ``den`` is not 0."""
     n, d = f"CAST(({num}) AS HUGEINT)", f"CAST(({den}) AS HUGEINT)"
     q = f"(sign({n}) * sign({d}) * ((2 * abs({n}) * {10 ** k} + abs({d})) // (2 * abs({d}))))"
-    unit = f"CAST('{1 / 10 ** k:.{k}f}' AS DECIMAL(10,{k}))" if k else "CAST(1 AS DECIMAL(10,0))"
-    return f"(CAST({q} AS DECIMAL(28,0)) * {unit})"
+    unit_width = max(10, k + 1)
+    unit = f"CAST('{1 / 10 ** k:.{k}f}' AS DECIMAL({unit_width},{k}))" if k else "CAST(1 AS DECIMAL(10,0))"
+    return f"(CAST({q} AS DECIMAL({38 - unit_width},0)) * {unit})"
 
 
 def even(expr: str, k: int) -> str:
