@@ -66,3 +66,33 @@ def test_arrival_stream_counts_each_row_once(spark, sf001, tmp_path):
     final = arrivals.late_arrival_stream(spark, str(tmp_path), out=out, max_files=1)
     total = final.agg({"rows": "sum"}).first()[0]
     assert total == pq.read_metadata(f"{sf001}/yield_report.parquet").num_rows
+
+
+def test_weekly_stream_handles_out_of_order_versions(spark, tmp_path):
+    from .rows import crops, farms, frame, report
+
+    def write_arrow(df, path):
+        pq.write_table(df.toArrow(), path, store_decimal_as_integer=False)
+
+    for name, df in (("farm", farms(spark)), ("crop", crops(spark))):
+        write_arrow(df, tmp_path / f"{name}.parquet")
+    folder = tmp_path / "yield_report.parquet"
+    folder.mkdir()
+    newer = [report(1, 20251215, period="WEEKLY", y=20, updated="2025-12-20 00:00:00"),
+             report(2, 20251208, period="WEEKLY", y=5)]
+    older = [report(1, 20251208, period="WEEKLY", y=10),
+             report(3, 20251208, period="WEEKLY", y=None)]
+
+    def write(rows, name):
+        write_arrow(frame(spark, "yield_report", rows), folder / name)
+
+    write(newer, "part-000.parquet")
+    out = str(tmp_path / "state")
+    weekly_stream.weekly_kpi_stream(spark, str(tmp_path), out=out, max_files=1)
+    write(older, "part-001.parquet")
+    final = {(r["week_start_date"].isoformat(), r["farm_name"]): r["week_yield_mt"]
+             for r in weekly_stream.weekly_kpi_stream(spark, str(tmp_path), out=out, max_files=1).collect()}
+    expected = {(r["week_start_date"].isoformat(), r["farm_name"]): r["week_yield_mt"]
+                for r in weekly.rebuild_weekly_kpi(spark, str(tmp_path), out=str(tmp_path / "rb")).collect()}
+    assert final == expected
+    assert {k[0] for k in final} == {"2025-12-15", "2025-12-08"}
