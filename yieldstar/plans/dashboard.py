@@ -7,54 +7,87 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dashboard as db, forecast, quality, views
-from ..session import run_folder
+from ..session import checkpoint_root, run_folder
 from .warehouse import Warehouse
 
 
-def yield_kpi_card(spark: SparkSession, root: str) -> DataFrame:
-    return db.yield_kpi_card(Warehouse(spark, root).monthly)
+def _yield_kpi(w: Warehouse) -> DataFrame:
+    return db.yield_kpi_card(w.monthly)
 
 
-def revenue_kpi_card(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def _revenue_kpi(w: Warehouse) -> DataFrame:
     return db.revenue_kpi_card(w.monthly_with("crop_id"), w.raw.crop_price)
 
 
-def _input_quarters(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def _input_quarters(w: Warehouse) -> DataFrame:
     return views.input_calendar_rows(w.input_facts, w.calendar, w.input_types)
 
 
-def utilisation_kpi_card(spark: SparkSession, root: str) -> DataFrame:
-    return db.utilisation_kpi_card(_input_quarters(spark, root))
+def _utilisation_kpi(w: Warehouse) -> DataFrame:
+    return db.utilisation_kpi_card(_input_quarters(w))
 
 
-def completeness_kpi_card(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def _completeness_kpi(w: Warehouse) -> DataFrame:
     matched = quality.match_expected(quality.expected_reports(w.farms, w.crops),
                                      w.yield_facts.filter(F.col("period_type") == "MONTHLY"))
     return db.completeness_kpi_card(matched)
 
 
+def _crop_mix(w: Warehouse) -> DataFrame:
+    return db.crop_mix(w.monthly)
+
+
+def _input_plan(w: Warehouse) -> DataFrame:
+    return db.input_plan_status(_input_quarters(w))
+
+
+def _scorecard(w: Warehouse, year: int | None = None, quarter: int | None = None) -> DataFrame:
+    return db.farm_scorecard(w.monthly, year, quarter)
+
+
+def _crop_forecast(w: Warehouse) -> DataFrame:
+    return forecast.crop_forecast(w.monthly)
+
+
+def _actual_forecast_target(w: Warehouse) -> DataFrame:
+    return forecast.actual_forecast_target(w.monthly)
+
+
+def yield_kpi_card(spark: SparkSession, root: str) -> DataFrame:
+    return _yield_kpi(Warehouse(spark, root))
+
+
+def revenue_kpi_card(spark: SparkSession, root: str) -> DataFrame:
+    return _revenue_kpi(Warehouse(spark, root))
+
+
+def utilisation_kpi_card(spark: SparkSession, root: str) -> DataFrame:
+    return _utilisation_kpi(Warehouse(spark, root))
+
+
+def completeness_kpi_card(spark: SparkSession, root: str) -> DataFrame:
+    return _completeness_kpi(Warehouse(spark, root))
+
+
 def crop_mix(spark: SparkSession, root: str) -> DataFrame:
-    return db.crop_mix(Warehouse(spark, root).monthly)
+    return _crop_mix(Warehouse(spark, root))
 
 
 def input_plan_status(spark: SparkSession, root: str) -> DataFrame:
-    return db.input_plan_status(_input_quarters(spark, root))
+    return _input_plan(Warehouse(spark, root))
 
 
 def farm_scorecard(spark: SparkSession, root: str, year: int | None = None,
                    quarter: int | None = None) -> DataFrame:
-    return db.farm_scorecard(Warehouse(spark, root).monthly, year, quarter)
+    return _scorecard(Warehouse(spark, root), year, quarter)
 
 
 def crop_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.crop_forecast(Warehouse(spark, root).monthly)
+    return _crop_forecast(Warehouse(spark, root))
 
 
 def actual_forecast_target(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.actual_forecast_target(Warehouse(spark, root).monthly)
+    return _actual_forecast_target(Warehouse(spark, root))
 
 
 def approx_reporting_farms(spark: SparkSession, root: str) -> DataFrame:
@@ -62,21 +95,29 @@ def approx_reporting_farms(spark: SparkSession, root: str) -> DataFrame:
 
 
 DASHBOARD_DATASETS = {
-    "yield_kpi_card": yield_kpi_card, "revenue_kpi_card": revenue_kpi_card,
-    "utilisation_kpi_card": utilisation_kpi_card, "completeness_kpi_card": completeness_kpi_card,
-    "actual_forecast_target": actual_forecast_target, "crop_mix": crop_mix,
-    "farm_scorecard": farm_scorecard, "input_plan_status": input_plan_status,
-    "crop_forecast": crop_forecast,
+    "yield_kpi_card": _yield_kpi, "revenue_kpi_card": _revenue_kpi,
+    "utilisation_kpi_card": _utilisation_kpi, "completeness_kpi_card": _completeness_kpi,
+    "actual_forecast_target": _actual_forecast_target, "crop_mix": _crop_mix,
+    "farm_scorecard": _scorecard, "input_plan_status": _input_plan, "crop_forecast": _crop_forecast,
 }
 
 
 def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rebuild every dashboard dataset under ``out`` (one Parquet folder each)
-    and return one row per dataset with its row count and location."""
+    and return one row per dataset with its row count and location.
+
+    The yield and input facts are derived once and checkpointed to the
+    session's checkpoint folder, so the nine datasets share one load of the
+    raw feeds instead of repeating it.
+    """
     folder = out or run_folder(spark, "dashboard_refresh")
+    checkpoint_root(spark)
+    w = Warehouse(spark, root)
+    w.__dict__.update({"yield_facts": w.yield_facts.checkpoint(eager=True),
+                       "input_facts": w.input_facts.checkpoint(eager=True)})
     rows = []
     for name, build in DASHBOARD_DATASETS.items():
         path = f"{folder}/{name}"
-        build(spark, root).write.mode("errorifexists").parquet(path)
+        build(w).write.mode("errorifexists").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, "dataset string, rows bigint, location string")
