@@ -123,3 +123,14 @@ def test_reports_over_published_warehouse_match_raw(spark, sf0001, tmp_path):
     assert not compare(_rows(published), _rows(direct), direct.columns)
     plan = published._jdf.queryExecution().executedPlan().toString()
     assert "period_type" in plan and "MONTHLY" in plan
+
+
+def test_report_functions_accept_a_published_warehouse(spark, sf0001, tmp_path):
+    from yieldstar.plans import dashboard, reports
+    out = str(tmp_path / "w")
+    build.build_warehouse(spark, sf0001, out=out)
+    for query in (reports.input_utilisation_view, reports.reporting_completeness, reports.yield_trend,
+                  dashboard.yield_kpi_card, dashboard.farm_scorecard, weekly.weekly_kpi):
+        a = query(spark, sf0001, warehouse=out)
+        b = query(spark, sf0001)
+        assert not compare(_rows(a), _rows(b), b.columns), query.__name__

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import dashboard as db, forecast, quality, views
 from ..session import checkpoint_root, run_folder
-from .warehouse import Warehouse
+from .warehouse import Warehouse, open_warehouse
 
 
 def _yield_kpi(w: Warehouse) -> DataFrame:
@@ -53,45 +53,45 @@ def _actual_forecast_target(w: Warehouse) -> DataFrame:
     return forecast.actual_forecast_target(w.monthly)
 
 
-def yield_kpi_card(spark: SparkSession, root: str) -> DataFrame:
-    return _yield_kpi(Warehouse(spark, root))
+def yield_kpi_card(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _yield_kpi(open_warehouse(spark, root, warehouse))
 
 
-def revenue_kpi_card(spark: SparkSession, root: str) -> DataFrame:
-    return _revenue_kpi(Warehouse(spark, root))
+def revenue_kpi_card(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _revenue_kpi(open_warehouse(spark, root, warehouse))
 
 
-def utilisation_kpi_card(spark: SparkSession, root: str) -> DataFrame:
-    return _utilisation_kpi(Warehouse(spark, root))
+def utilisation_kpi_card(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _utilisation_kpi(open_warehouse(spark, root, warehouse))
 
 
-def completeness_kpi_card(spark: SparkSession, root: str) -> DataFrame:
-    return _completeness_kpi(Warehouse(spark, root))
+def completeness_kpi_card(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _completeness_kpi(open_warehouse(spark, root, warehouse))
 
 
-def crop_mix(spark: SparkSession, root: str) -> DataFrame:
-    return _crop_mix(Warehouse(spark, root))
+def crop_mix(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _crop_mix(open_warehouse(spark, root, warehouse))
 
 
-def input_plan_status(spark: SparkSession, root: str) -> DataFrame:
-    return _input_plan(Warehouse(spark, root))
+def input_plan_status(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _input_plan(open_warehouse(spark, root, warehouse))
 
 
 def farm_scorecard(spark: SparkSession, root: str, year: int | None = None,
-                   quarter: int | None = None) -> DataFrame:
-    return _scorecard(Warehouse(spark, root), year, quarter)
+                   quarter: int | None = None, warehouse: str | None = None) -> DataFrame:
+    return _scorecard(open_warehouse(spark, root, warehouse), year, quarter)
 
 
-def crop_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return _crop_forecast(Warehouse(spark, root))
+def crop_forecast(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _crop_forecast(open_warehouse(spark, root, warehouse))
 
 
-def actual_forecast_target(spark: SparkSession, root: str) -> DataFrame:
-    return _actual_forecast_target(Warehouse(spark, root))
+def actual_forecast_target(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _actual_forecast_target(open_warehouse(spark, root, warehouse))
 
 
-def approx_reporting_farms(spark: SparkSession, root: str) -> DataFrame:
-    return db.approx_reporting_farms(Warehouse(spark, root).monthly)
+def approx_reporting_farms(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return db.approx_reporting_farms(open_warehouse(spark, root, warehouse).monthly)
 
 
 DASHBOARD_DATASETS = {
@@ -102,19 +102,22 @@ DASHBOARD_DATASETS = {
 }
 
 
-def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None,
+                      warehouse: str | None = None) -> DataFrame:
     """Rebuild every dashboard dataset under ``out`` (one Parquet folder each)
     and return one row per dataset with its row count and location.
 
-    The yield and input facts are derived once and checkpointed to the
-    session's checkpoint folder, so the nine datasets share one load of the
-    raw feeds instead of repeating it.
+    From the raw feeds, the yield and input facts are derived once and
+    checkpointed to the session's checkpoint folder, so the nine datasets
+    share one load instead of repeating it; from a published ``warehouse``
+    they are read as committed.
     """
     folder = out or run_folder(spark, "dashboard_refresh")
     checkpoint_root(spark)
-    w = Warehouse(spark, root)
-    w.__dict__.update({"yield_facts": w.yield_facts.checkpoint(eager=True),
-                       "input_facts": w.input_facts.checkpoint(eager=True)})
+    w = open_warehouse(spark, root, warehouse)
+    if not warehouse:
+        w.__dict__.update({"yield_facts": w.yield_facts.checkpoint(eager=True),
+                           "input_facts": w.input_facts.checkpoint(eager=True)})
     rows = []
     for name, build in DASHBOARD_DATASETS.items():
         path = f"{folder}/{name}"

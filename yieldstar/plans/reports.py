@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ..operators import quality, reports, scalars, views
 from ..sources.calendar import calendar_dimension as _calendar
-from .warehouse import Warehouse
+from .warehouse import Warehouse, open_warehouse
+
+# Each report reads the raw feeds under ``root``; given ``warehouse`` (a folder
+# written by a warehouse build) it reads the committed tables there instead.
 
 DEFAULT_AS_OF_DATE = "2025-12-31"
 
@@ -17,16 +20,16 @@ def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
     return _calendar(spark)
 
 
-def monthly_yield_view(spark: SparkSession, root: str) -> DataFrame:
+def monthly_yield_view(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The monthly yield view, also published for SQL as ``vw_monthly_yield``."""
-    monthly = Warehouse(spark, root).monthly
+    monthly = open_warehouse(spark, root, warehouse).monthly
     monthly.createOrReplaceTempView("vw_monthly_yield")
     return monthly
 
 
-def input_utilisation_view(spark: SparkSession, root: str) -> DataFrame:
+def input_utilisation_view(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The input utilisation view, also published for SQL as ``vw_input_utilisation``."""
-    w = Warehouse(spark, root)
+    w = open_warehouse(spark, root, warehouse)
     view = views.input_utilisation_view(w.input_facts, w.calendar, w.farms, w.crops, w.input_types)
     view.createOrReplaceTempView("vw_input_utilisation")
     return view
@@ -34,10 +37,11 @@ def input_utilisation_view(spark: SparkSession, root: str) -> DataFrame:
 
 def slice_monthly_yield(spark: SparkSession, root: str, crops: list[str] | None = None,
                         farms: list[str] | None = None, first_year: int | None = None,
-                        last_year: int | None = None, verified_only: bool = False) -> DataFrame:
+                        last_year: int | None = None, verified_only: bool = False,
+                        warehouse: str | None = None) -> DataFrame:
     """The monthly view restricted by crop names, farm codes, a year range and
     verification; an omitted argument restricts nothing."""
-    m = Warehouse(spark, root).monthly
+    m = open_warehouse(spark, root, warehouse).monthly
     if crops is not None:
         m = m.filter(F.col("crop_name").isin(*crops))
     if farms is not None:
@@ -51,44 +55,46 @@ def slice_monthly_yield(spark: SparkSession, root: str, crops: list[str] | None
     return m
 
 
-def dashboard_slice(spark: SparkSession, root: str) -> DataFrame:
+def dashboard_slice(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The dashboard's default selection: three main crops, 2023–2025, verified only."""
     return slice_monthly_yield(spark, root, crops=["Oil Palm", "Maize", "Cassava"],
-                               first_year=2023, last_year=2025, verified_only=True)
+                               first_year=2023, last_year=2025, verified_only=True, warehouse=warehouse)
 
 
-def quarterly_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quarterly_scorecard(Warehouse(spark, root).monthly)
+def quarterly_scorecard(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return reports.quarterly_scorecard(open_warehouse(spark, root, warehouse).monthly)
 
 
-def yield_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yield_trend(Warehouse(spark, root).monthly)
+def yield_trend(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return reports.yield_trend(open_warehouse(spark, root, warehouse).monthly)
 
 
-def farm_quarter_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return reports.farm_quarter_ranking(Warehouse(spark, root).monthly)
+def farm_quarter_ranking(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return reports.farm_quarter_ranking(open_warehouse(spark, root, warehouse).monthly)
 
 
-def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
-    return reports.seasonal_profile(Warehouse(spark, root).monthly)
+def seasonal_profile(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return reports.seasonal_profile(open_warehouse(spark, root, warehouse).monthly)
 
 
-def crop_yoy_growth(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_DATE) -> DataFrame:
-    return reports.crop_yoy_growth(Warehouse(spark, root).monthly, as_of)
+def crop_yoy_growth(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_DATE,
+                    warehouse: str | None = None) -> DataFrame:
+    return reports.crop_yoy_growth(open_warehouse(spark, root, warehouse).monthly, as_of)
 
 
-def seasonal_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_DATE) -> DataFrame:
-    return reports.seasonal_forecast(Warehouse(spark, root).monthly, as_of)
+def seasonal_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_DATE,
+                      warehouse: str | None = None) -> DataFrame:
+    return reports.seasonal_forecast(open_warehouse(spark, root, warehouse).monthly, as_of)
 
 
-def input_yield_correlation(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def input_yield_correlation(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, root, warehouse)
     return reports.input_yield_correlation(
         w.input_rows, w.yield_facts.filter(F.col("period_type") == "MONTHLY"))
 
 
-def input_cost_per_tonne(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def input_cost_per_tonne(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, root, warehouse)
     return reports.input_cost_per_tonne(w.input_rows, w.monthly)
 
 
@@ -97,12 +103,12 @@ def _matched(w: Warehouse) -> DataFrame:
     return quality.match_expected(expected, w.yield_facts.filter(F.col("period_type") == "MONTHLY"))
 
 
-def reporting_completeness(spark: SparkSession, root: str) -> DataFrame:
-    return quality.reporting_completeness(_matched(Warehouse(spark, root)))
+def reporting_completeness(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return quality.reporting_completeness(_matched(open_warehouse(spark, root, warehouse)))
 
 
-def missing_reports(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def missing_reports(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    w = open_warehouse(spark, root, warehouse)
     return quality.missing_reports(quality.expected_reports(w.farms, w.crops),
                                    w.yield_facts.filter(F.col("period_type") == "MONTHLY"))
 
@@ -135,17 +141,17 @@ def date_functions(spark: SparkSession, root: str) -> DataFrame:
     return scalars.date_functions(w.raw.yield_report, w.as_of)
 
 
-def string_functions(spark: SparkSession, root: str) -> DataFrame:
+def string_functions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Farm name helpers: short names, labels, crop lists and formatted totals."""
-    w = Warehouse(spark, root)
+    w = open_warehouse(spark, root, warehouse)
     return scalars.string_functions(w.farms, w.monthly)
 
 
-def numeric_functions(spark: SparkSession, root: str) -> DataFrame:
+def numeric_functions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rounding rules, guarded ratios, defaults and casts over the yield facts."""
-    return scalars.numeric_functions(Warehouse(spark, root).yield_facts)
+    return scalars.numeric_functions(open_warehouse(spark, root, warehouse).yield_facts)
 
 
-def yield_anomalies(spark: SparkSession, root: str) -> DataFrame:
+def yield_anomalies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Monthly reports far outside their farm-crop's usual yield per hectare."""
-    return quality.yield_anomalies(Warehouse(spark, root).monthly)
+    return quality.yield_anomalies(open_warehouse(spark, root, warehouse).monthly)

@@ -113,3 +113,13 @@ class Warehouse:
         for name in names:
             self.view(name).createOrReplaceTempView(name)
         return sorted(names)
+
+
+def open_warehouse(spark: SparkSession, root: str, warehouse: str | None = None,
+                   as_of: str = DEFAULT_AS_OF) -> Warehouse:
+    """The warehouse over ``root``: derived lazily from the raw feeds, or, when
+    ``warehouse`` names a folder written by a warehouse build, read from the
+    committed tables there (partition-pruned)."""
+    if warehouse:
+        return Warehouse.published(spark, root, warehouse, as_of=as_of)
+    return Warehouse(spark, root, as_of=as_of)
