@@ -10,7 +10,7 @@ and per-feature means and deviations are the only other values collected.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Numeric model features, in model order, and the name of the intercept row.
@@ -74,7 +74,7 @@ def long_features(wide: DataFrame, features: list[str]) -> DataFrame:
         .select("obs_date", "farm", "crop", "yield_mt", "_f.feature", "_f.value")
 
 
-def split_label(test_share: float = 0.2, seed: int = 42) -> F.Column:
+def split_label(test_share: float = 0.2, seed: int = 42) -> Column:
     """'test' or 'train' from a hash of date, farm, crop and seed: equal rows
     land together, reruns agree and row order plays no part."""
     h = F.xxhash64(F.col("obs_date"), F.col("farm"), F.col("crop"), F.lit(seed))

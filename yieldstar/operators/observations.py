@@ -7,7 +7,7 @@ analysis convention: binary doubles, half to even.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import double_ratio, half_even, missing_to_null
@@ -79,7 +79,7 @@ RAINFALL_BANDS = [("<60mm", 0, 60), ("60-90", 60, 90), ("90-120", 90, 120),
                   ("120-160", 120, 160), ("160-200", 160, 200), ("200+", 200, 350)]
 
 
-def rainfall_band(col) -> F.Column:
+def rainfall_band(col: Column) -> Column:
     """Band label of a rainfall value; NULL at or below 0, above 350 or missing."""
     out = F.lit(None).cast("string")
     for label, lo, hi in reversed(RAINFALL_BANDS):
