@@ -7,7 +7,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from yieldstar.functions.stats import regularized_beta
 from yieldstar.operators import forecast, model, observations as ob, reports, statistics as st

@@ -7,7 +7,7 @@ analysis convention: binary doubles, half to even.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import double_ratio, half_even, missing_to_null
