@@ -142,7 +142,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     try:
         stream.write(bytearray(header.encode("utf-8")))
         io = fs._jvm.org.apache.hadoop.io.IOUtils
-        for name in sorted(n for n in fs.list_names(parts) if n.endswith(".csv")):
+        for name in sorted((n for n in fs.list_names(parts) if n.endswith(".csv")), key=_part_number):
             source = fs.fs.open(fs.path(f"{parts}/{name}"))
             try:
                 io.copyBytes(source, stream, 1 << 20, False)
@@ -154,6 +154,11 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     return target
 
 
+def _part_number(name: str) -> int:
+    """Partition index of a part file name such as ``part-00012-<id>-c000.csv``."""
+    return int(name.split("-")[1])
+
+
 def _csv_field(name: str) -> str:
     if any(ch in name for ch in ',"\n'):
         return '"' + name.replace('"', '""') + '"'
