@@ -187,3 +187,19 @@ def test_rank_ties_leave_gaps_and_null_first(spark):
                               "q int, k string, v double")
     got = {r["k"]: r["r"] for r in reports.rank_within(g, ["q"], "v", "r").collect()}
     assert got == {"a": 1, "c": 2, "d": 2, "b": 4, "e": 1}
+
+
+def test_grouped_pearson_test_per_farm(spark):
+    rng = np.random.default_rng(21)
+    frames, expected = [], {}
+    for farm, slope in (("North", 2.0), ("South", -1.0)):
+        x = rng.normal(100, 10, 40)
+        y = slope * x + rng.normal(0, 5, 40)
+        frames.append(obs_rows(spark, [float(v) for v in y], farm=farm, fertilizer_kg_ha=[float(v) for v in x]))
+        expected[farm] = np.corrcoef(x, y)[0, 1]
+    df = ob.clean_observations(frames[0].unionByName(frames[1]))
+    got = {r["farm"]: r for r in st.pearson_test(df, keys=("farm",)).collect()}
+    for farm, r in expected.items():
+        assert math.isclose(got[farm]["r"], r, rel_tol=1e-9) and got[farm]["positive"] == (r > 0)
+    trend = {r["farm"]: r["slope"] for r in st.linear_trend(df, keys=("farm",)).collect()}
+    assert trend["North"] > 0 > trend["South"]

@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 from ..functions.numeric import half_even
 
 
+def last_n(df: DataFrame, keys: list[str], order: list[Column], n: int = 6) -> DataFrame:
+    """The latest ``n`` rows of each series, ``order`` given latest first; adds
+    ``_rn`` (1 = latest).  The rank filter lets Spark keep only each
+    partition's top rows per series before the shuffle."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+
+
 def fit_last_points(df: DataFrame, keys: list[str], order: list[Column], value: str, date: str,
                     window: int = 6) -> DataFrame:
     """Per series with at least ``window`` values: slope, intercept and population
     residual deviation of the line through the last ``window`` values at
     x = 0…window−1, and the date of the last value used."""
-    desc = [F.col(date).desc()] + [o for o in order]
-    w = Window.partitionBy(*keys).orderBy(*desc)
-    ranked = df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= window)
+    ranked = last_n(df, keys, [F.col(date).desc(), *order], window)
     g = ranked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.max(date).alias("last_date"),
         F.sort_array(F.collect_list(F.struct(F.col("_rn"), F.col(value).cast("double").alias("v"))),

@@ -44,10 +44,10 @@ def correlation_matrix(obs: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
     return m.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
-def _moments(obs: DataFrame, x: str, y: str) -> DataFrame:
+def _moments(obs: DataFrame, x: str, y: str, keys: tuple[str, ...] = ()) -> DataFrame:
     xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
     both = xv.isNotNull() & yv.isNotNull()
-    return obs.agg(
+    return obs.groupBy(*keys).agg(
         F.regr_count(yv, xv).alias("n"), F.regr_sxy(yv, xv).alias("sxy"),
         F.regr_sxx(yv, xv).alias("sxx"), F.regr_syy(yv, xv).alias("syy"),
         F.regr_slope(yv, xv).alias("slope"), F.regr_intercept(yv, xv).alias("intercept"),
@@ -62,36 +62,38 @@ def _p_value(r, n):
     return F.when(one_minus <= 0, F.lit(0.0)).otherwise(student_t_two_sided_p(t, df))
 
 
-def pearson_test(obs: DataFrame, x: str = "fertilizer_kg_ha", y: str = "yield_mt") -> DataFrame:
-    """n, r, two-sided p, significance at 5 % and the sign of r."""
-    m = _moments(obs, x, y)
+def pearson_test(obs: DataFrame, x: str = "fertilizer_kg_ha", y: str = "yield_mt",
+                 keys: tuple[str, ...] = ()) -> DataFrame:
+    """n, r, two-sided p, significance at 5 % and the sign of r (per ``keys`` group)."""
+    m = _moments(obs, x, y, keys)
     r = F.when(F.col("n") >= 2, pearson_from_moments(F.col("sxy"), F.col("sxx"), F.col("syy")))
-    m = m.select(F.col("n").cast("bigint").alias("n"), r.alias("r"))
+    m = m.select(*keys, F.col("n").cast("bigint").alias("n"), r.alias("r"))
     testable = F.col("r").isNotNull() & (F.col("n") >= 3)
     m = m.withColumn("p_value", F.when(testable, _p_value(F.col("r"), F.col("n"))))
-    return m.select("n", "r", "p_value",
+    return m.select(*keys, "n", "r", "p_value",
                     F.when(testable, F.col("p_value") < 0.05).alias("significant"),
                     F.when(testable, F.col("r") > 0).alias("positive"))
 
 
-def linear_trend(obs: DataFrame, x: str = "fertilizer_kg_ha", y: str = "yield_mt") -> DataFrame:
-    """Least-squares line of ``y`` on ``x`` with r, p and the slope's standard error.
-
-    All NULL when ``x`` is constant or fewer than three rows have both.
+def linear_trend(obs: DataFrame, x: str = "fertilizer_kg_ha", y: str = "yield_mt",
+                 keys: tuple[str, ...] = ()) -> DataFrame:
+    """Least-squares line of ``y`` on ``x`` with r, p and the slope's standard
+    error (per ``keys`` group).  All NULL when ``x`` is constant or fewer than
+    three rows have both.
     """
-    m = _moments(obs, x, y)
+    m = _moments(obs, x, y, keys)
     ok = (F.col("n") >= 3) & (F.col("sxx") > 0)
     r = F.when(F.col("syy") > 0, pearson_from_moments(F.col("sxy"), F.col("sxx"), F.col("syy"))) \
         .otherwise(F.lit(0.0))
     sse = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
     stderr = F.sqrt(sse / (F.col("n") - 2)) / F.sqrt(F.col("sxx"))
-    out = m.select(F.col("n").cast("bigint").alias("n"),
+    out = m.select(*keys, F.col("n").cast("bigint").alias("n"),
                    F.when(ok, F.col("slope")).alias("slope"),
                    F.when(ok, F.col("intercept")).alias("intercept"),
                    F.when(ok, r).alias("r"), F.when(ok, stderr).alias("slope_stderr"),
                    F.when(ok, F.col("x_min")).alias("x_min"), F.when(ok, F.col("x_max")).alias("x_max"))
     out = out.withColumn("p_value", F.when(F.col("r").isNotNull(), _p_value(F.col("r"), F.col("n"))))
-    return out.select("n", "slope", "intercept", "r", "p_value", "slope_stderr", "x_min", "x_max")
+    return out.select(*keys, "n", "slope", "intercept", "r", "p_value", "slope_stderr", "x_min", "x_max")
 
 
 def trend_line(fit: DataFrame, points: int = 100) -> DataFrame:
