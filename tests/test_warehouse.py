@@ -195,3 +195,14 @@ def test_yield_anomalies_against_brute_force(spark):
     mad = lower_median([abs(v - med) for v in values])
     expected = {i + 1: 0.6745 * (v - med) / mad for i, v in enumerate(values) if abs(0.6745 * (v - med) / mad) > 3.5}
     assert set(got) == set(expected) and all(math.isclose(got[k], expected[k]) for k in got)
+
+
+def test_conform_table_casts_and_fills_defaults(spark):
+    from yieldstar.sources.tables import conform_table
+    df = spark.createDataFrame([(5, "F5", "Name", "State", None, "extra")],
+                               "farm_id int, farm_code string, farm_name string, state string, is_active boolean, junk string")
+    out = conform_table(df, "farm", {"is_active": True, "created_at": F.lit("2025-12-31 00:00:00").cast("timestamp")})
+    row = out.first()
+    assert out.columns[0] == "farm_id" and "junk" not in out.columns
+    assert dict(out.dtypes)["farm_id"] == "bigint" and dict(out.dtypes)["area_ha"] == "decimal(8,2)"
+    assert row["is_active"] is True and row["created_at"] == dt.datetime(2025, 12, 31) and row["region"] is None

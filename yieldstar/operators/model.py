@@ -38,11 +38,17 @@ def feature_names(levels: list[str]) -> list[str]:
     return [*BASE_FEATURES, *[f"crop_{c}" for c in levels[1:]]]
 
 
+def encode_dummies(col: str, levels: list[str], prefix: str | None = None) -> list[Column]:
+    """One 0/1 double column per level but the first (code-point order), named
+    ``<prefix>_<level>``; the first level is the baseline."""
+    prefix = prefix or col
+    return [(F.col(col) == F.lit(v)).cast("double").alias(f"{prefix}_{v}") for v in sorted(levels)[1:]]
+
+
 def raw_features(rows: DataFrame, levels: list[str]) -> DataFrame:
     """Rows with one column per feature (crop indicators as 0/1 doubles)."""
     cols = [F.col(c).cast("double").alias(c) for c in BASE_FEATURES]
-    cols += [(F.col("crop") == F.lit(c)).cast("double").alias(f"crop_{c}") for c in levels[1:]]
-    return rows.select("obs_date", "farm", "crop", "yield_mt", *cols)
+    return rows.select("obs_date", "farm", "crop", "yield_mt", *cols, *encode_dummies("crop", levels))
 
 
 def standardize(df: DataFrame, features: list[str]) -> DataFrame:

@@ -81,3 +81,27 @@ class RawTables:
         if name in RAW_SCHEMAS:
             return read_raw(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def conform_table(df: DataFrame, name: str, defaults: dict | None = None) -> DataFrame:
+    """Shape ``df`` to table ``name``'s declared schema: present columns are cast
+    to their declared types, missing ones are filled from ``defaults`` (a
+    literal or a Column per column name) or NULL, and extra columns drop."""
+    from pyspark.sql import functions as F
+
+    defaults = defaults or {}
+    cols = []
+    for field in RAW_SCHEMAS[name].split(", "):
+        column, dtype = field.split(" ", 1)
+        if column in df.columns:
+            value = F.col(column)
+            if column in defaults:
+                fill = defaults[column]
+                value = F.coalesce(value, fill if hasattr(fill, "alias") else F.lit(fill))
+        elif column in defaults:
+            fill = defaults[column]
+            value = fill if hasattr(fill, "alias") else F.lit(fill)
+        else:
+            value = F.lit(None)
+        cols.append(value.cast(dtype.lower()).alias(column))
+    return df.select(*cols)
