@@ -96,3 +96,15 @@ def test_weekly_stream_handles_out_of_order_versions(spark, tmp_path):
                 for r in weekly.rebuild_weekly_kpi(spark, str(tmp_path), out=str(tmp_path / "rb")).collect()}
     assert final == expected
     assert {k[0] for k in final} == {"2025-12-15", "2025-12-08"}
+
+
+def test_utilisation_stream_quarantines_what_the_loader_rejects(spark, sf001, tmp_path):
+    from yieldstar.operators import warehouse as wh
+    from yieldstar.plans.warehouse import Warehouse
+
+    out = tmp_path / "state"
+    utilisation.input_utilisation_stream(spark, sf001, out=str(out))
+    quarantined = spark.read.parquet(str(out / "quarantine"))
+    w = Warehouse(spark, sf001)
+    _, rejected = wh.input_load(w.raw.input_usage, w.calendar, w.raw.farm, w.crops, w.input_types)
+    assert not compare(_rows(quarantined.select(*rejected.columns)), _rows(rejected), rejected.columns)
