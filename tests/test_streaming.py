@@ -108,3 +108,16 @@ def test_utilisation_stream_quarantines_what_the_loader_rejects(spark, sf001, tm
     w = Warehouse(spark, sf001)
     _, rejected = wh.input_load(w.raw.input_usage, w.calendar, w.raw.farm, w.crops, w.input_types)
     assert not compare(_rows(quarantined.select(*rejected.columns)), _rows(rejected), rejected.columns)
+
+
+def test_arrival_stream_appends_each_closed_day_once(spark, sf001, tmp_path):
+    files = split_feed(sf001, tmp_path, "yield_report", 4)
+    for path, rows in files:
+        pq.write_table(rows, path)
+    out = tmp_path / "state"
+    final = arrivals.late_arrival_stream(spark, str(tmp_path), out=str(out), max_files=1)
+    closed = spark.read.parquet(str(out / "closed_days")).drop("batch")
+    keys = [(r["arrival_date"], r["period_type"]) for r in closed.collect()]
+    assert len(keys) == len(set(keys)) and keys
+    last = final.agg({"arrival_date": "max"}).first()[0]
+    assert max(k[0] for k in keys) < last

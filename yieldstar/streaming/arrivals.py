@@ -3,12 +3,17 @@
 A stateful streaming count per (UTC arrival day, period type), with no
 watermark so a file delivered out of order still counts; the state holds one
 row per day and period type.  Each micro-batch's changed day counts are
-upserted into the monitoring table with the batch id, so a restart neither
-loses nor double-counts rows; a day's row stops changing once its arrivals end.
+upserted into the running table with the batch id, so a restart neither loses
+nor double-counts rows.  A day counts as closed once arrivals have reached a
+later day plus ``grace_days``; each micro-batch appends the days it closes to
+the monitoring folder ``closed_days`` (one folder per batch, rewritten if the
+batch is replayed), and the commit records the last closed day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +26,11 @@ KEYS = ["arrival_date", "period_type"]
 
 
 class ArrivalUpsert:
-    """``foreachBatch`` upsert of changed day counts."""
+    """``foreachBatch`` upsert of changed day counts and append of closed days."""
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, grace_days: int = 1):
         self.store = store
+        self.grace_days = grace_days
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         current = self.store.current("arrivals")
@@ -36,7 +42,18 @@ class ArrivalUpsert:
         else:
             old = self.store.read_record(current)
             table = old.join(fresh, [old[k].eqNullSafe(fresh[k]) for k in KEYS], "left_anti").unionByName(fresh)
-        self.store.write(table, "arrivals", meta={"batch_id": batch_id})
+        closed_before = (current or {}).get("closed_through")
+        latest = table.agg(F.max("arrival_date")).first()[0]
+        closed_through = closed_before
+        if latest is not None:
+            cutoff = (latest - dt.timedelta(days=self.grace_days + 1)).isoformat()
+            if closed_before is None or cutoff > closed_before:
+                closing = table.filter(F.col("arrival_date") <= F.lit(cutoff).cast("date"))
+                if closed_before is not None:
+                    closing = closing.filter(F.col("arrival_date") > F.lit(closed_before).cast("date"))
+                closing.write.mode("overwrite").parquet(f"{self.store.root}/closed_days/batch={batch_id}")
+                closed_through = cutoff
+        self.store.write(table, "arrivals", meta={"batch_id": batch_id, "closed_through": closed_through})
 
 
 def arrival_counts(raw: DataFrame) -> DataFrame:
