@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from ..operators import forecast, model, observations as ob, statistics as st
 from ..operators.reports import order_report
-from ..session import run_folder
+from ..session import prepare_session, run_folder
 from ..sources.sinks import write_single_csv
 from ..sources.tables import read_raw
 
 
 def observations(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned extract: NaN as NULL, with per-row attainment and yield per hectare."""
+    prepare_session(spark)
     return ob.clean_observations(read_raw(spark, root, "field_observation"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import arrived_late, date_from_id
-from ..session import run_folder
+from ..session import prepare_session, run_folder
 from ..sources.sinks import TableStore
 from ..sources.tables import stream_raw
 
@@ -66,6 +66,7 @@ def arrival_counts(raw: DataFrame) -> DataFrame:
 def late_arrival_stream(spark: SparkSession, root: str, out: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Run the arrival monitor over every file available now and return the table."""
+    prepare_session(spark)
     out = out or run_folder(spark, "late_arrival_stream")
     store = TableStore(spark, out)
     counts = arrival_counts(stream_raw(spark, root, "yield_report", max_files))
