@@ -7,13 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from yieldstar.llm import personal_data, secrets
+from yieldstar.llm.decontamination import contaminated
+from yieldstar.llm.line_quality import score_quality, train_quality
+from yieldstar.llm.mixing import mix_sources, topic_of
 from yieldstar.llm.near_duplicates import near_duplicates
 from yieldstar.llm.repeated_lines import remove_repeated_lines
 from yieldstar.llm.repeated_passages import remove_repeated_passages
 from yieldstar.llm.spans import count_of, written
 from yieldstar.llm.token_store import read_token_store, write_token_store
+from yieldstar.llm.vector_search import nearest
 from yieldstar.session import run_folder
 
+# Shares of tokens in the mixture; a number flattens a column's own shares.
+MIXTURE = {"source": 0.7, "lang": 0.8, "topic": 1.0}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -57,3 +64,28 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in every document, with counts per known format."""
     return _span_digest(personal_data.scan_personal_data(_table(spark, folder, "documents")), personal_data.FORMAT_KINDS)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a model fitted on two thirds of the labels."""
+    docs, held_out = _table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
+    model = train_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def balanced_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents sampled so that large sources weigh less and languages and topics have given shares."""
+    docs = _table(spark, folder, "documents")
+    return mix_sources(docs, MIXTURE, columns={"topic": topic_of(F.col("text"))})
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, reworded ones included."""
+    return contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty nearest vectors of every twentieth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)

@@ -82,11 +82,16 @@ class Words:
 
 def words(chunk: Chunk, fold_case: bool = False) -> Words:
     """Find and hash the words of a chunk; ``fold_case`` ignores the case of A-Z."""
+    return word_hashes(chunk, _IS_WORD[chunk.data], fold_case)
+
+
+def word_hashes(chunk: Chunk, is_word: np.ndarray, fold_case: bool = False) -> Words:
+    """Hash the runs of bytes marked by ``is_word``; runs end where a row does."""
     data, size = chunk.data, len(chunk.data)
     edge = np.zeros(size + 1, bool)
     edge[chunk.offsets] = True
     inside = np.zeros(size + 2, bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = is_word
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     sums = np.zeros(size + 1, np.uint64)
