@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from yieldstar.llm.words import mix
 
 BLOCK_DOCUMENTS, BLOCK_IDS = 4096, 4_000_000
-MEMO_WORDS = 400_000  # encoded words kept at hand, in each of two generations
+MEMO_WORDS = 600_000  # encoded words kept at hand, in each of two generations
 _SLOT = np.dtype([("print", "<u4"), ("offset", "<u4"), ("count", "<u4")])
 _BLOCK = "shard int, start long, n_ids long, first_key long, last_key long, id_bytes int, payload binary, levels binary, slots binary, keys binary"
 
@@ -66,16 +66,22 @@ class WordEncoder:
 
     The tokenizer must treat white space as a border that leaves no trace, which
     holds for vocabularies with word-end marks.  Only ASCII white space is cut
-    here; the tokenizer sees any other.
+    here; the tokenizer sees any other.  Where it also parts letters from
+    punctuation, or ignores case, words that differ in those alone are encoded
+    once.
     """
 
     MARK = "\x00"
+    TAIL = b".,!?;:#$%&*|"
 
     def __init__(self, model: str, id_type: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(model)
         self.id_type = id_type
-        self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.mark = ids(self.MARK)
+        self.parts_tail = ids("word.,") == ids("word") + ids(".,")
+        self.folds_case = ids("WORD Word") == ids("word word")
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -84,7 +90,7 @@ class WordEncoder:
         for i in range(0, len(plain), 500):
             part = plain[i:i + 500]
             joined = f" {self.MARK} ".join([w.decode() for w in part])
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.int64)
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int64)
             cuts = np.flatnonzero(ids == self.mark[0])
             ids, size = ids.astype(self.id_type).tobytes(), np.dtype(self.id_type).itemsize
             starts = [0, *((cuts + 1) * size).tolist()]
@@ -94,6 +100,12 @@ class WordEncoder:
             ids = self.tokenizer.encode(w.decode(), add_special_tokens=False).ids
             self.recent[w] = np.array(ids, self.id_type).tobytes()
 
+    def _body_and_tail(self, word: bytes) -> tuple[bytes, bytes]:
+        body = word.rstrip(self.TAIL) if self.parts_tail else word
+        if not body or len(body) < len(word) and not body.decode()[-1].isalnum():
+            body = word
+        return body.lower() if self.folds_case else body, word[len(body):]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, as bytes of ``id_type``."""
         split = [(t or "").encode().split() for t in texts]
@@ -106,7 +118,10 @@ class WordEncoder:
                 missing.append(word)
             else:
                 self.recent[word] = known
-        self._learn(missing)
+        parts = [self._body_and_tail(word) for word in missing]
+        self._learn(list({part for pair in parts for part in pair}.difference(self.recent)))
+        for word, (body, tail) in zip(missing, parts):
+            self.recent[word] = self.recent[body] + self.recent[tail] if tail else self.recent[body]
         return [b"".join(map(self.recent.__getitem__, found)) for found in split]
 
 
@@ -167,7 +182,9 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         model = source.read()
     parsed = json.loads(model)
     top = max([end_id, *parsed["model"]["vocab"].values(), *(t["id"] for t in parsed["added_tokens"])])
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Few, large shards: a task encodes each distinct word once.
+    spark = docs.sparkSession
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 4, spark.sparkContext.defaultParallelism)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(_encode_blocks(model, end_id, "<u2" if top < 2**16 else "<u4"), _BLOCK).write.option(
