@@ -64,10 +64,9 @@ def remove_repeated_lines(docs: DataFrame, min_docs: int = 5, min_length: int =
     one holder and are each returned.  Other columns are ignored.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    lines = texts.select("doc_id", F.explode(F.array_distinct(F.transform(
-        F.filter(F.split("text", "\n", -1), lambda x: F.length(x) >= min_length),
-        lambda x: F.when(F.length(line_key(x)) >= min_length, _digest(line_key(x)))))).alias("key"))
-    lines = stored(lines.where("key is not null").distinct(), "line-keys")
+    long_lines = F.filter(F.split("text", "\n", -1), lambda x: F.length(x) >= min_length)
+    keys = F.filter(F.transform(long_lines, line_key), lambda x: F.length(x) >= min_length)
+    lines = stored(texts.select("doc_id", F.explode(F.transform(keys, _digest)).alias("key")).distinct(), "line-keys")
     levels: list[list[DataFrame]] = []
     for i in range(batches):
         _add(levels, lines.where(F.pmod(F.hash("doc_id"), F.lit(batches)) == i), min_docs)
