@@ -203,3 +203,25 @@ def test_grouped_pearson_test_per_farm(spark):
         assert math.isclose(got[farm]["r"], r, rel_tol=1e-9) and got[farm]["positive"] == (r > 0)
     trend = {r["farm"]: r["slope"] for r in st.linear_trend(df, keys=("farm",)).collect()}
     assert trend["North"] > 0 > trend["South"]
+
+
+def test_quarterly_totals_do_not_depend_on_row_order(spark):
+    import random
+    from yieldstar.operators import observations as ob
+    amounts = [0.1, 0.2, 5000.3, 900.7, 7.2]  # 5908.5 exactly, which rounds to the even 5908
+    for seed in range(4):
+        random.Random(seed).shuffle(amounts)
+        obs = spark.createDataFrame([(2025, 1, "A", "Maize", y, y, y, 1.0, 1.0) for y in amounts],
+                                    "year int, quarter int, farm string, crop string, yield_mt double, yield_per_ha double, "
+                                    "attainment_pct double, fertilizer_kg_ha double, rainfall_mm double").coalesce(1)
+        assert ob.quarterly_summary(obs).first()["total_yield_mt"] == 5908.0
+
+
+def test_value_moved_between_empty_columns_is_a_correction(spark):
+    from yieldstar.operators import quality
+    from .rows import D, farms, frame, report
+    rows = [report(1, 20250101, area_planted_ha=D(5), area_harvested_ha=None),
+            report(1, 20250101, area_planted_ha=None, area_harvested_ha=D(5))]
+    got = {r["farm_id"]: r["corrected_ids"] for r in
+           quality.farm_data_quality(frame(spark, "yield_report", rows), farms(spark)).collect()}
+    assert got[1] == 1

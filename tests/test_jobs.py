@@ -7,13 +7,16 @@ import datetime as dt
 import glob
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from yieldstar.operators import keys, weekly as wk
+from yieldstar.operators.reports import farm_input_efficiency
 from yieldstar.plans import analysis, build, weekly
+from yieldstar.sources.sinks import TableStore, read_single_csv, write_single_csv
 
 from .compare import compare
-from .rows import D, frame
+from .rows import D, crops, farms, frame, report
 
 
 def _rows(df):
@@ -134,3 +137,65 @@ def test_report_functions_accept_a_published_warehouse(spark, sf0001, tmp_path):
         a = query(spark, sf0001, warehouse=out)
         b = query(spark, sf0001)
         assert not compare(_rows(a), _rows(b), b.columns), query.__name__
+
+
+def _deliver(spark, root, name, rows, part=0):
+    """Write made-up rows as one more file of a raw table."""
+    folder = root / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    df = rows if hasattr(rows, "toArrow") else frame(spark, name, rows)
+    pq.write_table(df.toArrow(), folder / f"part-{part}.parquet", store_decimal_as_integer=False)
+
+
+def test_incremental_load_takes_every_later_delivery(spark, tmp_path):
+    _deliver(spark, tmp_path, "farm", farms(spark))
+    _deliver(spark, tmp_path, "crop", crops(spark))
+    parts = [[report(1, 20250101, y=10, created="2025-01-05 00:00:00"), report(2, 20250101, y=20, created="2025-08-05 00:00:00")],
+             # an older version of report 2, an early arrival delivered late, and a correction that is invalid
+             [report(2, 20250101, y=19, created="2025-02-05 00:00:00"), report(3, 20250201, y=30, created="2025-01-05 00:00:00"),
+              report(1, 20250101, y=None, created="2025-01-05 00:00:00", updated="2025-09-01 00:00:00")],
+             # the version of report 1 between the two above must not come back
+             [report(1, 20250101, y=11, created="2025-01-05 00:00:00", updated="2025-03-01 00:00:00"), report(4, 20250301, y=40)]]
+    for i, (rows, mark) in enumerate(zip(parts, ["2025-07-01 00:00:00", "2025-07-01 00:00:00", "2026-01-01 00:00:00"])):
+        _deliver(spark, tmp_path, "yield_report", rows, i)
+        got = build.incremental_yield_load(spark, str(tmp_path), watermark=mark, out=str(tmp_path / "inc"))
+        want = build.ingest_yield_reports(spark, str(tmp_path), out=str(tmp_path / f"full{i}"))
+        assert not compare(_rows(got), _rows(want), got.columns), i
+    assert {r["yield_id"]: r["yield_mt"] for r in got.collect()} == {2: D(20), 3: D(30), 4: D(40)}
+
+
+def test_csv_text_survives(spark, tmp_path):
+    texts = [" edge ", "", None, 'a "b", c', "back\\slash", '\\"', "two\nlines"]
+    path = write_single_csv(spark.createDataFrame(list(enumerate(texts)), "i int, t string").coalesce(1), str(tmp_path), "texts")
+    assert [r.t for r in read_single_csv(spark, path, "i int, t string").orderBy("i").collect()] == texts
+    with open(path, newline="", encoding="utf-8") as fh:
+        assert [row[1] for row in csv.reader(fh)][1:] == [t or "" for t in texts]
+
+
+def test_weekly_group_too_large_for_the_summary_is_quarantined(spark, tmp_path):
+    _deliver(spark, tmp_path, "farm", farms(spark))
+    _deliver(spark, tmp_path, "crop", crops(spark))
+    _deliver(spark, tmp_path, "yield_report", [
+        report(1, 20251222, period="WEEKLY", y=500000, t=None), report(2, 20251222, period="WEEKLY", y=1, t=1),
+        report(3, 20251222, farm_id=2, period="WEEKLY", y=9, t=10)])
+    out = str(tmp_path / "weekly")
+    rows = {r["farm_name"]: r for r in weekly.rebuild_weekly_kpi(spark, str(tmp_path), out=out).collect()}
+    assert rows["Alpha Estate"]["attainment_pct"] is None and rows["Alpha Estate"]["week_yield_mt"] == D("500001.00")
+    assert rows["Beta Farms"]["attainment_pct"] == D("90.00")
+    aside = TableStore(spark, out).read("quarantine_weekly_kpi_summary").collect()
+    assert [(r["farm_name"], r["attainment_pct"]) for r in aside] == [("Alpha Estate", D("50000100.0"))]
+
+
+def test_input_efficiency_by_hand(spark):
+    days = spark.createDataFrame([(20250101, 2025, 1, dt.date(2025, 1, 1)), (20250115, 2025, 1, dt.date(2025, 1, 15)),
+                                  (20250201, 2025, 1, dt.date(2025, 2, 1))], "date_id int, year int, quarter int, full_date date")
+    facts = spark.createDataFrame([(20250101, 1, 1, D(30)), (20250101, 2, 1, D(10))],
+                                  "date_id int, farm_id bigint, crop_id int, yield_mt decimal(10,2)")
+    used = [(20250115, 1, 1, 1, D(4)), (20250101, 1, 1, 1, D(2)), (20250201, 1, 1, 1, D(99)),  # no report in February
+            (20250101, 1, 1, 2, None), (20250101, 2, 1, 1, D(4)), (20250101, 2, 1, 2, D(-1))]
+    inputs = spark.createDataFrame(used, "date_id int, farm_id bigint, crop_id int, input_id int, actual_qty decimal(12,2)")
+    kinds = spark.createDataFrame([(1, "Fertiliser", None), (2, "Labour", "man-day")], "input_id int, category string, unit string")
+    got = {(r["farm_id"], r["category"]): tuple(r)[-4:] for r in
+           farm_input_efficiency(facts, inputs, days, farms(spark), crops(spark), kinds).collect()}
+    assert got == {(1, "Fertiliser"): (D(30), D(6), 5.0, 4.0), (2, "Fertiliser"): (D(10), D(4), 2.5, 4.0),
+                   (2, "Labour"): (D(10), D(-1), None, None)}

@@ -110,14 +110,18 @@ def test_utilisation_stream_quarantines_what_the_loader_rejects(spark, sf001, tm
     assert not compare(_rows(quarantined.select(*rejected.columns)), _rows(rejected), rejected.columns)
 
 
-def test_arrival_stream_appends_each_closed_day_once(spark, sf001, tmp_path):
-    files = split_feed(sf001, tmp_path, "yield_report", 4)
-    for path, rows in files:
-        pq.write_table(rows, path)
+def test_closed_days_add_up_however_late_rows_come(spark, tmp_path):
+    from .rows import frame, report
+
+    folder = tmp_path / "yield_report.parquet"
+    folder.mkdir()
     out = tmp_path / "state"
-    final = arrivals.late_arrival_stream(spark, str(tmp_path), out=str(out), max_files=1)
-    closed = spark.read.parquet(str(out / "closed_days")).drop("batch")
-    keys = [(r["arrival_date"], r["period_type"]) for r in closed.collect()]
-    assert len(keys) == len(set(keys)) and keys
-    last = final.agg({"arrival_date": "max"}).first()[0]
-    assert max(k[0] for k in keys) < last
+    deliveries = [["2025-01-05", "2025-01-06", "2025-01-09"], ["2099-06-01"], ["2025-01-05", "2025-02-01"], ["2025-02-02"]]
+    for i, days in enumerate(deliveries):
+        rows = [report(10 * i + k, 20250101, created=f"{day} 10:00:00") for k, day in enumerate(days)]
+        pq.write_table(frame(spark, "yield_report", rows).toArrow(), folder / f"part-{i}.parquet", store_decimal_as_integer=False)
+        final = arrivals.late_arrival_stream(spark, str(tmp_path), out=str(out), max_files=1)
+        closed = spark.read.parquet(str(out / "closed_days")).groupBy("arrival_date").sum("rows", "late_rows")
+        last = max(r["arrival_date"] for r in final.collect())
+        want = {r["arrival_date"]: (r["rows"], r["late_rows"]) for r in final.collect() if (last - r["arrival_date"]).days > 1}
+        assert {r[0]: tuple(r)[1:] for r in closed.collect()} == want

@@ -42,11 +42,20 @@ def observation_profile(obs: DataFrame) -> DataFrame:
         missing.cast("bigint").alias("missing_cells"))
 
 
+def exact_sum(name: str) -> Column:
+    """Sum of doubles by way of decimals, so that the order of rows cannot matter."""
+    return F.sum(F.col(name).cast("decimal(28,10)")).cast("double")
+
+
+def exact_mean(name: str) -> Column:
+    return exact_sum(name) / F.nullif(F.count(name), F.lit(0))
+
+
 def quarterly_summary(obs: DataFrame) -> DataFrame:
     """Per year, quarter, farm and crop: total yield and mean KPIs."""
     g = obs.groupBy("year", "quarter", "farm", "crop").agg(
-        F.coalesce(F.sum("yield_mt"), F.lit(0.0)).alias("_y"),
-        F.avg("yield_per_ha").alias("_h"), F.avg("attainment_pct").alias("_a"),
+        F.coalesce(exact_sum("yield_mt"), F.lit(0.0)).alias("_y"),
+        exact_mean("yield_per_ha").alias("_h"), exact_mean("attainment_pct").alias("_a"),
         F.avg("fertilizer_kg_ha").alias("avg_fertilizer_kg_ha"),
         F.avg("rainfall_mm").alias("avg_rainfall_mm"))
     return g.select(F.col("year").cast("int"), F.col("quarter").cast("int"), "farm", "crop",
@@ -94,7 +103,7 @@ def rainfall_band_stats(spark: SparkSession, obs: DataFrame) -> DataFrame:
     stats = (obs.withColumn("rainfall_band", rainfall_band(F.col("rainfall_mm")))
              .filter(F.col("rainfall_band").isNotNull())
              .groupBy("rainfall_band")
-             .agg(F.avg("yield_mt").alias("_m"), F.stddev_samp("yield_mt").alias("_s"),
+             .agg(exact_mean("yield_mt").alias("_m"), F.stddev_samp("yield_mt").alias("_s"),
                   F.count("yield_mt").alias("rows")))
     return (F.broadcast(bands).join(stats, "rainfall_band", "left")
             .select("band_order", "rainfall_band",

@@ -72,8 +72,9 @@ def missing_reports(expected: DataFrame, monthly_facts: DataFrame) -> DataFrame:
 
 
 def _row_hash(df: DataFrame):
+    """Hash of a row's values and of which are NULL, since hashing skips NULLs."""
     cols = [F.col(c) for c in df.columns]
-    return F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b"))
+    return F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(*[c.isNull() for c in cols]).alias("b"))
 
 
 def farm_data_quality(raw: DataFrame, farm: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def farm_data_quality(raw: DataFrame, farm: DataFrame) -> DataFrame:
 
     Rows are first folded to (farm, report id) with partial aggregation; a
     report id counts as corrected when its rows carry different contents
-    (compared by a 96-bit row hash), judged across all its rows.
+    (compared by row hashes), judged across all its rows.
     """
     day = date_from_id(F.col("date_id"))
     per_id = raw.groupBy("farm_id", "yield_id").agg(

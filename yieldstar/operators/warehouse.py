@@ -243,21 +243,3 @@ def input_load(raw: DataFrame, calendar: DataFrame, farm: DataFrame, crop: DataF
         classified = stage(classified)
     rejected = classified.filter(F.col("reject_reason").isNotNull()).select(*raw.columns, "reject_reason")
     return input_fact_rows(classified), rejected
-
-
-def merge_yield_batch(stored: DataFrame, batch_raw: DataFrame, calendar: DataFrame,
-                      farm: DataFrame, crop: DataFrame,
-                      winners: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merge newly arrived raw yield rows into a stored fact table by yield_id.
-
-    Every batch row arrived at or after every stored row, so a batch version
-    always beats the stored one: the batch's winner replaces the stored row,
-    and if that winner fails validation the id leaves the table.  Ids absent
-    from the batch are unchanged.  Returns the merged table and the batch's
-    rejected rows.
-    """
-    kept, rejected = yield_load(batch_raw, calendar, farm, crop, winners=winners)
-    batch_ids = batch_raw.select("yield_id").distinct()
-    untouched = stored.join(batch_ids, "yield_id", "left_anti")
-    merged = untouched.select(*YIELD_FACT_COLUMNS).unionByName(kept.select(*YIELD_FACT_COLUMNS))
-    return merged, rejected

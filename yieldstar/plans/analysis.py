@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import forecast, model, observations as ob, statistics as st
 from ..operators.reports import order_report
 from ..session import prepare_session, run_folder
-from ..sources.sinks import write_single_csv
+from ..sources.sinks import read_single_csv, write_single_csv
 from ..sources.tables import read_raw
 
 
@@ -44,7 +44,7 @@ def export_monthly_kpi(spark: SparkSession, root: str, out: str | None = None) -
     schema = ("date date, farm string, crop string, yield_mt double, yield_per_ha double, "
               "attainment_pct double, fertilizer_kg_ha double, labour_mandays_ha double, "
               "rainfall_mm double")
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    return read_single_csv(spark, path, schema)
 
 
 def rainfall_band_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +144,7 @@ def export_trend_forecast(spark: SparkSession, root: str, out: str | None = None
     path = write_single_csv(order_report(f.withColumn("_m", F.to_date("Month", "MMM yyyy")), ["farm", "crop", "_m"])
                             .drop("_m"), folder, "trend_forecast")
     schema = "farm string, crop string, Month string, Forecast_MT double, CI_Lower double, CI_Upper double"
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    return read_single_csv(spark, path, schema)
 
 
 def statistical_analysis_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

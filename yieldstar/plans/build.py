@@ -104,33 +104,55 @@ def build_warehouse(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_rejected bigint")
 
 
+def _arrival_marks(raw: DataFrame) -> DataFrame:
+    """What the feed holds per arrival day: row count and a checksum."""
+    content = F.xxhash64("yield_id", "created_at", "updated_at", "yield_mt").cast("decimal(20,0)")
+    return raw.groupBy(F.to_date(wh.arrival_time()).alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(content).alias("checksum"))
+
+
+def _merge_unmerged(store: TableStore, w: Warehouse, raw: DataFrame) -> None:
+    """Merge into the stored facts every arrival day of ``raw`` that differs from
+    what the last commit had merged.
+
+    ``yield_latest`` keeps each report's winning version, rejected ones
+    included, so an older version delivered later never comes back.  The facts
+    are committed last; after a stop before that, the same days are read again
+    and merging them again changes nothing.
+    """
+    current = store.current("fact_yield")
+    marks = store.write(_arrival_marks(raw), "merged_arrivals")
+    batch, facts, latest = raw, None, None
+    if current is not None:
+        days = store.read_record(marks).exceptAll(store.read_record(current["merged"])).select("arrival_day")
+        if days.isEmpty():
+            return
+        batch = raw.join(days, F.to_date(wh.arrival_time()) == days["arrival_day"], "left_semi")
+        facts = store.read_record(current)
+    if store.exists("yield_latest"):
+        latest = store.read("yield_latest")
+    ids = batch.select("yield_id").distinct()
+    pool = batch if latest is None else latest.join(ids, "yield_id", "left_semi").select(*raw.columns).unionByName(batch)
+    winners = wh.latest_versions(pool).checkpoint(eager=True)
+    kept, rejected = wh.yield_load(batch, w.calendar, w.raw.farm, w.crops, winners=winners)
+    store.write(rejected, "quarantine_fact_yield" if current is None else "quarantine_fact_yield_batch")
+    store.write(winners if latest is None else latest.join(ids, "yield_id", "left_anti").unionByName(winners), "yield_latest")
+    merged = kept if facts is None else facts.join(ids, "yield_id", "left_anti").select(*kept.columns).unionByName(kept)
+    store.write(merged, "fact_yield", ("period_type", "year"), meta={"merged": marks})
+
+
 def incremental_yield_load(spark: SparkSession, root: str, watermark: str = DEFAULT_WATERMARK,
                            out: str | None = None) -> DataFrame:
-    """Merge reports arriving at or after ``watermark`` into the fact table
-    holding the reports that arrived before it.
+    """Merge newly arrived reports into the fact table by report id.
 
-    The stored table records the watermark it covers in its commit; a rerun
-    finds the committed watermark and does not merge the same batch twice, and
-    replaying a batch is harmless anyway because the merge is by report id.
+    The first run loads the reports that arrived before ``watermark`` and then
+    merges the rest.  Later runs merge whatever the feed has gained since the
+    last commit, early and late arrivals alike, whichever watermark is passed.
     """
     w = Warehouse(spark, root)
     store = _store(spark, out, "incremental_yield_load")
     raw = w.raw.yield_report
-    arrival = wh.arrival_time()
-    current = store.current("fact_yield")
-    if current is None:
-        before = raw.filter(arrival < F.lit(watermark).cast("timestamp"))
-        kept, rejected = _staged_yield_load(w, before)
-        store.write(kept, "fact_yield", ("period_type", "year"), meta={"watermark": None})
-        store.write(rejected, "quarantine_fact_yield")
-        current = store.current("fact_yield")
-    if current.get("watermark") != watermark:
-        batch = raw.filter(arrival >= F.lit(watermark).cast("timestamp"))
-        stored = store.read("fact_yield")
-        merged, rejected = wh.merge_yield_batch(stored, batch, w.calendar, w.raw.farm, w.crops,
-                                                winners=wh.latest_versions(batch).checkpoint(eager=True))
-        merged = merged.join(F.broadcast(w.calendar.select("date_id", "year")), "date_id")
-        store.write(merged.select(*wh.YIELD_FACT_COLUMNS, "year"), "fact_yield",
-                    ("period_type", "year"), meta={"watermark": watermark})
-        store.write(rejected, "quarantine_fact_yield_batch")
+    if not store.exists("fact_yield"):
+        _merge_unmerged(store, w, raw.filter(wh.arrival_time() < F.lit(watermark).cast("timestamp")))
+    _merge_unmerged(store, w, raw)
     return store.read("fact_yield").select(*wh.YIELD_FACT_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import dashboard as db, forecast, quality, views
 from ..session import checkpoint_root, run_folder
+from .reports import matched_reports
 from .warehouse import Warehouse, open_warehouse
 
 
@@ -27,10 +28,8 @@ def _utilisation_kpi(w: Warehouse) -> DataFrame:
     return db.utilisation_kpi_card(_input_quarters(w))
 
 
-def _completeness_kpi(w: Warehouse) -> DataFrame:
-    matched = quality.match_expected(quality.expected_reports(w.farms, w.crops),
-                                     w.yield_facts.filter(F.col("period_type") == "MONTHLY"))
-    return db.completeness_kpi_card(matched)
+def _completeness_kpi(w: Warehouse, crops=quality.AUDIT_CROPS, years=quality.AUDIT_YEARS) -> DataFrame:
+    return db.completeness_kpi_card(matched_reports(w, crops, years))
 
 
 def _crop_mix(w: Warehouse) -> DataFrame:
@@ -65,8 +64,9 @@ def utilisation_kpi_card(spark: SparkSession, root: str, warehouse: str | None =
     return _utilisation_kpi(open_warehouse(spark, root, warehouse))
 
 
-def completeness_kpi_card(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    return _completeness_kpi(open_warehouse(spark, root, warehouse))
+def completeness_kpi_card(spark: SparkSession, root: str, warehouse: str | None = None,
+                          crops=quality.AUDIT_CROPS, years=quality.AUDIT_YEARS) -> DataFrame:
+    return _completeness_kpi(open_warehouse(spark, root, warehouse), crops, years)
 
 
 def crop_mix(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

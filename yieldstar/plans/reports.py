@@ -98,18 +98,30 @@ def input_cost_per_tonne(spark: SparkSession, root: str, warehouse: str | None =
     return reports.input_cost_per_tonne(w.input_rows, w.monthly)
 
 
-def _matched(w: Warehouse) -> DataFrame:
-    expected = quality.expected_reports(w.farms, w.crops)
+def farm_input_efficiency(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Yield per unit of each input category per farm, crop and season, beside all farms' figure."""
+    w = open_warehouse(spark, root, warehouse)
+    return reports.farm_input_efficiency(w.yield_facts.filter(F.col("period_type") == "MONTHLY"), w.input_facts,
+                                         w.calendar, w.raw.farm, w.crops, w.input_types)
+
+
+def matched_reports(w: Warehouse, crops=quality.AUDIT_CROPS, years=quality.AUDIT_YEARS) -> DataFrame:
+    """Expected monthly reports of ``crops`` in the first to last of ``years``, with the facts that arrived."""
+    expected = quality.expected_reports(w.farms, w.crops, crops, years)
     return quality.match_expected(expected, w.yield_facts.filter(F.col("period_type") == "MONTHLY"))
 
 
-def reporting_completeness(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    return quality.reporting_completeness(_matched(open_warehouse(spark, root, warehouse)))
+def reporting_completeness(spark: SparkSession, root: str, warehouse: str | None = None,
+                           crops=quality.AUDIT_CROPS, years=quality.AUDIT_YEARS) -> DataFrame:
+    """Expected against submitted monthly reports per farm and crop, for chosen crops and years."""
+    return quality.reporting_completeness(matched_reports(open_warehouse(spark, root, warehouse), crops, years))
 
 
-def missing_reports(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def missing_reports(spark: SparkSession, root: str, warehouse: str | None = None,
+                    crops=quality.AUDIT_CROPS, years=quality.AUDIT_YEARS) -> DataFrame:
+    """Expected monthly reports that never arrived, for chosen crops and years."""
     w = open_warehouse(spark, root, warehouse)
-    return quality.missing_reports(quality.expected_reports(w.farms, w.crops),
+    return quality.missing_reports(quality.expected_reports(w.farms, w.crops, crops, years),
                                    w.yield_facts.filter(F.col("period_type") == "MONTHLY"))
 
 

@@ -55,12 +55,6 @@ class _FileSystem:
         finally:
             stream.close()
 
-    def single_part(self, folder: str, suffix: str) -> str:
-        names = [n for n in self.list_names(folder) if n.endswith(suffix) and not n.startswith((".", "_"))]
-        if len(names) != 1:
-            raise RuntimeError(f"expected one {suffix} file in {folder}, found {len(names)}")
-        return f"{folder}/{names[0]}"
-
 
 class TableStore:
     """Versioned Parquet tables under one root folder."""
@@ -92,6 +86,10 @@ class TableStore:
         return (self.spark.read.schema(schema).option("basePath", record["location"])
                 .parquet(record["location"]).select(*schema.fieldNames()))
 
+    def folders(self, name: str) -> list[str]:
+        """Names of the partition folders directly under ``name``."""
+        return [n for n in self._fs.list_names(f"{self.root}/{name}") if "=" in n]
+
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
@@ -120,6 +118,19 @@ class TableStore:
         return self.read_record(record)
 
 
+# Text stays as it is: blanks at the edges are kept, quotes are doubled inside
+# quotes, and empty text ("") differs from NULL (nothing).
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"',
+            "emptyValue": '""', "nullValue": ""}
+NEVER_TEXT = "\x00"
+
+
+def read_single_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read back a file that :func:`write_single_csv` wrote."""
+    return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+            .options(**{**CSV_TEXT, "emptyValue": "", "nullValue": NEVER_TEXT}).csv(path))
+
+
 def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Write ``df`` as one UTF-8 CSV file with a header row and ISO dates.
 
@@ -134,6 +145,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     parts = f"{out}/_parts"
     (df.write.mode("errorifexists").option("header", False).option("encoding", "UTF-8")
        .option("dateFormat", "yyyy-MM-dd").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+       .options(**CSV_TEXT)
        .csv(parts))
     fs = _FileSystem(df.sparkSession, out)
     target = f"{out}/{file_name}.csv"

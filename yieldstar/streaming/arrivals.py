@@ -5,9 +5,10 @@ watermark so a file delivered out of order still counts; the state holds one
 row per day and period type.  Each micro-batch's changed day counts are
 upserted into the running table with the batch id, so a restart neither loses
 nor double-counts rows.  A day counts as closed once arrivals have reached a
-later day plus ``grace_days``; each micro-batch appends the days it closes to
-the monitoring folder ``closed_days`` (one folder per batch, rewritten if the
-batch is replayed), and the commit records the last closed day.
+later day plus ``grace_days``; each micro-batch appends to the monitoring folder
+``closed_days`` what closed days have gained since earlier batches (one folder per
+batch, rewritten if the batch is replayed), so its sums per closed day equal the
+running table however late a file is delivered.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from ..sources.sinks import TableStore
 from ..sources.tables import stream_raw
 
 KEYS = ["arrival_date", "period_type"]
+COUNTS = ["rows", "late_rows"]
+CLOSED_SCHEMA = "arrival_date date, period_type string, rows bigint, late_rows bigint"
 
 
 class ArrivalUpsert:
@@ -42,18 +45,23 @@ class ArrivalUpsert:
         else:
             old = self.store.read_record(current)
             table = old.join(fresh, [old[k].eqNullSafe(fresh[k]) for k in KEYS], "left_anti").unionByName(fresh)
-        closed_before = (current or {}).get("closed_through")
         latest = table.agg(F.max("arrival_date")).first()[0]
-        closed_through = closed_before
         if latest is not None:
-            cutoff = (latest - dt.timedelta(days=self.grace_days + 1)).isoformat()
-            if closed_before is None or cutoff > closed_before:
-                closing = table.filter(F.col("arrival_date") <= F.lit(cutoff).cast("date"))
-                if closed_before is not None:
-                    closing = closing.filter(F.col("arrival_date") > F.lit(closed_before).cast("date"))
-                closing.write.mode("overwrite").parquet(f"{self.store.root}/closed_days/batch={batch_id}")
-                closed_through = cutoff
-        self.store.write(table, "arrivals", meta={"batch_id": batch_id, "closed_through": closed_through})
+            cutoff = latest - dt.timedelta(days=self.grace_days + 1)
+            closing = table.filter(F.col("arrival_date") <= F.lit(cutoff)).select(*KEYS, *COUNTS)
+            appended = self._appended_before(batch_id)
+            if appended is not None:
+                negative = appended.select(*KEYS, *[(-F.col(c)).alias(c) for c in COUNTS])
+                closing = closing.unionByName(negative).groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in COUNTS])
+            closing.filter("rows != 0 or late_rows != 0").write.mode("overwrite").parquet(
+                f"{self.store.root}/closed_days/batch={batch_id}")
+        self.store.write(table, "arrivals", meta={"batch_id": batch_id})
+
+    def _appended_before(self, batch_id: int) -> DataFrame | None:
+        """Counts that earlier batches appended to the monitoring folder."""
+        spark, folder = self.store.spark, f"{self.store.root}/closed_days"
+        earlier = [f"{folder}/{n}" for n in self.store.folders("closed_days") if int(n.partition("=")[2]) < batch_id]
+        return spark.read.schema(CLOSED_SCHEMA).parquet(*earlier) if earlier else None
 
 
 def arrival_counts(raw: DataFrame) -> DataFrame:
