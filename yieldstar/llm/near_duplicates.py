@@ -23,28 +23,32 @@ from pyspark.sql import DataFrame, functions as F
 from yieldstar.llm.graph import components, stored
 from yieldstar.llm.words import chunks, mix, shingle_sets, words
 
-SPARE_RANGES = 2  # hash ranges beyond those needed, so that empty ones need no group
 CELL_DOCUMENTS, CELL_SHINGLES = 1024, 1_000_000  # a larger cell is cut into blocks
 _ROWS = "kind int, a long, b long, c long"
 
 
-def size_classes(threshold: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower size bounds of the classes, and the number of hash ranges of each.
+def size_classes(threshold: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower size bounds of the classes, the number of hash ranges of each, and how
+    many of those are spare.
 
-    Linked sets fall in one class or in neighbouring ones.
+    Linked sets fall in one class or in neighbouring ones.  A set rarely has more
+    empty ranges than are spare, and only then must its empty ranges form groups:
+    ranges hold about threshold / (100 - threshold) shingles, so the share of
+    empty ones is about exp of minus that, and three times as many are added.
     """
     bounds = [1]
     while bounds[-1] <= largest:
         bounds.append(bounds[-1] * 100 // threshold + 1)
     low = np.array(bounds, np.int64)
-    ranges = (low[1:] - 1) * (100 - threshold) // threshold + 1 + SPARE_RANGES
-    return low, ranges
+    needed = (low[1:] - 1) * (100 - threshold) // threshold + 1
+    spare = 2 + (3 * needed * np.exp(-threshold / max(100 - threshold, 1))).astype(np.int64)
+    return low, needed + spare, spare
 
 
 def prefix_keys(tokens: np.ndarray, offsets: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of (size class, hash range, shingles in it) and the row each belongs to."""
     sizes = np.diff(offsets)
-    low, ranges = size_classes(threshold, int(sizes.max(initial=1)))
+    low, ranges, spare = size_classes(threshold, int(sizes.max(initial=1)))
     own = np.searchsorted(low, sizes, "right") - 1
     keys, owners = [], []
     spread = mix(tokens)
@@ -62,8 +66,9 @@ def prefix_keys(tokens: np.ndarray, offsets: np.ndarray, threshold: int) -> tupl
         keys.append(mix(np.add.reduceat(spread[inside], first) + mix(label + np.uint64(1))))
         owners.append(row[first])
         filled = np.bincount(row[first], minlength=len(sizes))
-        for r in np.flatnonzero(count - filled > SPARE_RANGES):
-            empty = np.setdiff1d(np.arange(count[r]), part[first][row[first] == r].astype(np.int64))
+        for r in np.flatnonzero(count - filled > spare[np.maximum(level, 0)]):
+            held = slice(*np.searchsorted(row[first], (r, r + 1)))
+            empty = np.setdiff1d(np.arange(count[r]), part[first[held]].astype(np.int64))
             keys.append(mix(mix((np.uint64(level[r]) << np.uint64(40)) + empty.astype(np.uint64) + np.uint64(1))))
             owners.append(np.full(len(empty), r))
     if not keys:
