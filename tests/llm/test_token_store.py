@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from yieldstar.llm.token_store import WordEncoder, build_hash, read_token_store, slot_numbers, write_token_store
@@ -45,5 +46,5 @@ def test_other_vocabularies_keep_their_borders():
     with open(_file(), encoding="utf-8") as source:
         encoder = WordEncoder(source.read(), "<u4")
     encoder.parts_tail = encoder.folds_case = False
-    for text, ids in zip(TEXTS, encoder.encode(TEXTS)):
+    for text, ids in zip(TEXTS, encoder.encode(pa.array(TEXTS))):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids

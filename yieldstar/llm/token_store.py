@@ -11,15 +11,18 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from yieldstar.llm.words import mix
 
 BLOCK_DOCUMENTS, BLOCK_IDS = 4096, 4_000_000
+PART_BYTES = 8 << 20  # text encoded at once; one longer document is taken whole
 MEMO_WORDS = 600_000  # encoded words kept at hand, in each of two generations
 _SLOT = np.dtype([("print", "<u4"), ("offset", "<u4"), ("count", "<u4")])
 _BLOCK = "shard int, start long, n_ids long, first_key long, last_key long, id_bytes int, payload binary, levels binary, slots binary, keys binary"
@@ -106,23 +109,32 @@ class WordEncoder:
             body = word
         return body.lower() if self.folds_case else body, word[len(body):]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text, as bytes of ``id_type``."""
-        split = [(t or "").encode().split() for t in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text, as bytes of ``id_type``; a null text has none."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
         if len(self.recent) > MEMO_WORDS:
             self.older, self.recent = self.recent, {}
         missing = []
-        for word in set().union(*split).difference(self.recent):
-            known = self.older.get(word)
-            if known is None:
-                missing.append(word)
-            else:
-                self.recent[word] = known
+        for word in distinct:
+            if word not in self.recent:
+                known = self.older.get(word)
+                if known is None:
+                    missing.append(word)
+                else:
+                    self.recent[word] = known
         parts = [self._body_and_tail(word) for word in missing]
         self._learn(list({part for pair in parts for part in pair}.difference(self.recent)))
         for word, (body, tail) in zip(missing, parts):
             self.recent[word] = self.recent[body] + self.recent[tail] if tail else self.recent[body]
-        return [b"".join(map(self.recent.__getitem__, found)) for found in split]
+        # The ids of all words in a row lie in one buffer, which is cut where texts end.
+        ids = pa.array([self.recent[w] for w in distinct], pa.large_binary()).take(words.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[ids.offset:ids.offset + len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
+        cuts = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        data = memoryview(data) if data is not None else b""
+        return [bytes(data[s:e]) for s, e in zip(cuts, cuts[1:])]
 
 
 def _encode_blocks(model: str, end_id: int, id_type: str):
@@ -153,9 +165,10 @@ def _encode_blocks(model: str, end_id: int, id_type: str):
 
         last = None
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
-                for key, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+            sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False)) // PART_BYTES
+            for i, j in pairwise([0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(batch)]):
+                part = batch.slice(i, j - i)
+                for key, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                     if key == last:
                         continue
                     if len(keys) == BLOCK_DOCUMENTS or held > BLOCK_IDS:
