@@ -23,7 +23,7 @@ def line_key(line: Column) -> Column:
     """A line without blanks at its ends and without the case of A-Z."""
     bare = F.btrim(line, F.lit(BLANKS))
     # lower() is fast on plain ASCII; elsewhere it would also fold accented letters.
-    return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
+    return F.when(F.octet_length(line) == F.length(line), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
 
 
 def _digest(key: Column) -> Column:
@@ -65,17 +65,17 @@ def remove_repeated_lines(docs: DataFrame, min_docs: int = 5, min_length: int =
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     long_lines = F.filter(F.split("text", "\n", -1), lambda x: F.length(x) >= min_length)
-    keys = F.filter(F.transform(long_lines, line_key), lambda x: F.length(x) >= min_length)
-    lines = stored(texts.select("doc_id", F.explode(F.transform(keys, _digest)).alias("key")).distinct(), "line-keys")
+    lines = texts.select("doc_id", F.explode(long_lines).alias("line")).where(F.length(F.btrim("line", F.lit(BLANKS))) >= min_length)
+    lines = stored(lines.select("doc_id", _digest(line_key(F.col("line"))).alias("key")).distinct(), "line-keys")
     levels: list[list[DataFrame]] = []
     for i in range(batches):
         _add(levels, lines.where(F.pmod(F.hash("doc_id"), F.lit(batches)) == i), min_docs)
     repeated = _merged([r for level in levels for r in level]).where(F.col("n_docs") >= min_docs)
     drops = lines.join(repeated, "key").where("doc_id != last_doc").groupBy("doc_id").agg(F.collect_set("key").alias("drops"))
-    split = F.split("text", "\n", -1)
-    kept = F.filter(split, lambda x: ~((F.length(x) >= min_length) & F.array_contains("drops", _digest(line_key(x)))))
-    return texts.join(drops.hint("shuffle_hash"), "doc_id", "left").select(
-        "doc_id", F.size(split).cast("long").alias("n_lines"),
-        F.when(F.col("drops").isNull(), F.struct(F.lit(0).cast("long").alias("dropped"), F.col("text")))
-         .otherwise(F.struct((F.size(split) - F.size(kept)).cast("long").alias("dropped"), F.array_join(kept, "\n").alias("text"))).alias("r")
-    ).select("doc_id", "n_lines", F.col("r.dropped").alias("n_dropped"), F.col("r.text").alias("text"))
+    # One column each, so that neither the lines nor the kept ones are made twice.
+    split = texts.join(drops.hint("shuffle_hash"), "doc_id", "left").withColumn("lines", F.split("text", "\n", -1))
+    kept = split.withColumn("kept", F.when(F.col("drops").isNotNull(), F.filter("lines", lambda x: ~(
+        (F.length(x) >= min_length) & F.array_contains("drops", F.transform(F.array(line_key(x)), _digest)[0])))))
+    n_lines = F.size("lines").cast("long")
+    return kept.select("doc_id", n_lines.alias("n_lines"), F.when(F.col("kept").isNull(), 0).otherwise(n_lines - F.size("kept")).cast("long").alias("n_dropped"),
+                       F.coalesce(F.array_join("kept", "\n"), "text").alias("text"))
