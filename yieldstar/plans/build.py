@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import warehouse as wh
+from ..operators.extract import observation_extract
 from ..session import checkpoint_root, run_folder
 from ..sources.sinks import TableStore
 from .warehouse import DEFAULT_AS_OF, Warehouse
@@ -104,6 +105,19 @@ def build_warehouse(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_rejected bigint")
 
 
+def build_observation_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the analysis extract as ``field_observation`` of a new tables folder
+    ``out``, which the analysis queries then take as their tables folder."""
+    w = Warehouse(spark, root)
+    folder = f"{out or run_folder(spark, 'observation_extract')}/field_observation.parquet"
+    extract = observation_extract(w.yield_facts.filter(F.col("period_type") == "MONTHLY"), w.input_facts, w.raw.farm, w.crops, w.input_types)
+    extract.select("farm_id", "crop_id", "obs_date", "farm", "crop", "yield_mt", "fertilizer_kg_ha", "labour_mandays_ha", "rainfall_mm",
+                   "area_planted_ha", "target_yield_mt").write.parquet(folder)
+    return spark.read.schema(extract.schema).parquet(folder).select(
+        "farm_id", "crop_id", "obs_date", "farm", "crop", "yield_mt", "fertilizer_kg_ha", "labour_mandays_ha", "rainfall_mm",
+        "area_planted_ha", "target_yield_mt")
+
+
 def _arrival_marks(raw: DataFrame) -> DataFrame:
     """What the feed holds per arrival day: row count and a checksum."""
     content = F.xxhash64("yield_id", "created_at", "updated_at", "yield_mt").cast("decimal(20,0)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import quality, reports, scalars, views
+from ..operators import comparison, quality, reports, scalars, views, weekly
 from ..sources.calendar import calendar_dimension as _calendar
 from .warehouse import Warehouse, open_warehouse
 
@@ -105,6 +105,24 @@ def farm_input_efficiency(spark: SparkSession, root: str, warehouse: str | None
                                          w.calendar, w.raw.farm, w.crops, w.input_types)
 
 
+def benchmark_yield_gap(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Yield gap per farm, crop and year against the crop's benchmark, in tonnes and naira."""
+    w = open_warehouse(spark, root, warehouse)
+    return comparison.benchmark_yield_gap(w.yield_facts.filter(F.col("period_type") == "MONTHLY"), w.raw.farm, w.crops, w.raw.crop_price)
+
+
+def double_entered_inputs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Input usage entered more than once under different ids, with the excess cost."""
+    return comparison.double_entered_inputs(open_warehouse(spark, root, warehouse).input_facts)
+
+
+def reconcile_weekly_summary(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The stored weekly summary against the totals of all weekly reports."""
+    w = open_warehouse(spark, root, warehouse)
+    return comparison.reconcile_weekly_summary(
+        w.raw.weekly_kpi_summary, weekly.weekly_facts(w.yield_facts, w.calendar, w.raw.farm, w.crops))
+
+
 def matched_reports(w: Warehouse, crops=quality.AUDIT_CROPS, years=quality.AUDIT_YEARS) -> DataFrame:
     """Expected monthly reports of ``crops`` in the first to last of ``years``, with the facts that arrived."""
     expected = quality.expected_reports(w.farms, w.crops, crops, years)
