@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import warehouse as wh
 from ..operators.extract import observation_extract
 from ..session import checkpoint_root, run_folder
-from ..sources.sinks import TableStore
+from ..sources.sinks import TableStore, partition_values
 from .warehouse import DEFAULT_AS_OF, Warehouse
 
 # Default watermark of the incremental load: reports arriving from here on
@@ -151,8 +151,15 @@ def _merge_unmerged(store: TableStore, w: Warehouse, raw: DataFrame) -> None:
     kept, rejected = wh.yield_load(batch, w.calendar, w.raw.farm, w.crops, winners=winners)
     store.write(rejected, "quarantine_fact_yield" if current is None else "quarantine_fact_yield_batch")
     store.write(winners if latest is None else latest.join(ids, "yield_id", "left_anti").unionByName(winners), "yield_latest")
-    merged = kept if facts is None else facts.join(ids, "yield_id", "left_anti").select(*kept.columns).unionByName(kept)
-    store.write(merged, "fact_yield", ("period_type", "year"), meta={"merged": marks})
+    merged, keep = kept, []
+    if facts is not None:
+        # Only partitions that lose or gain a report are written again; there are a few per year.
+        part = ["period_type", "year"]
+        touched = {(r[0], str(r[1])) for r in facts.join(ids, "yield_id", "left_semi").select(*part).union(kept.select(*part)).distinct().collect()}
+        keep = [f for f in current["folders"] if tuple(partition_values(f).values()) not in touched]
+        changed = F.concat_ws("/", *part).isin(["/".join(t) for t in touched])
+        merged = facts.filter(changed).join(ids, "yield_id", "left_anti").select(*kept.columns).unionByName(kept)
+    store.write(merged, "fact_yield", ("period_type", "year"), meta={"merged": marks}, keep=keep)
 
 
 def incremental_yield_load(spark: SparkSession, root: str, watermark: str = DEFAULT_WATERMARK,
@@ -170,3 +177,58 @@ def incremental_yield_load(spark: SparkSession, root: str, watermark: str = DEFA
         _merge_unmerged(store, w, raw.filter(wh.arrival_time() < F.lit(watermark).cast("timestamp")))
     _merge_unmerged(store, w, raw)
     return store.read("fact_yield").select(*wh.YIELD_FACT_COLUMNS)
+
+
+def reload_yield_years(spark: SparkSession, root: str, years: tuple[int, ...] = (2023, 2024),
+                       stored_at: str = "2025-01-01 00:00:00", out: str | None = None) -> DataFrame:
+    """Load some years of the yield facts again from the feed; other years stay as stored.
+
+    Without a stored table under ``out``, one is first loaded from the reports
+    that had arrived before ``stored_at``.  A year is that of a fact's date, so
+    a report that a correction moved between years follows the reloaded ones.
+    """
+    w = Warehouse(spark, root)
+    store, raw = _store(spark, out, "reload_yield_years"), w.raw.yield_report
+    if not store.exists("fact_yield"):
+        known = raw.filter(wh.arrival_time() < F.lit(stored_at).cast("timestamp"))
+        _write_split(store, *_staged_yield_load(w, known), "fact_yield", ("period_type", "year"))
+    if years:
+        kept, rejected = _staged_yield_load(w, raw)
+        store.write(rejected.filter(F.floor(F.col("date_id") / 10000).isin(*years)), "quarantine_reload")
+        others = [f for f in store.current("fact_yield")["folders"] if int(partition_values(f)["year"]) not in years]
+        store.write(kept.filter(F.col("year").isin(*years)), "fact_yield", ("period_type", "year"), keep=others)
+    return store.read("fact_yield").select(*wh.YIELD_FACT_COLUMNS)
+
+
+def _append_delivery(store: TableStore, w: Warehouse, delivery: DataFrame) -> None:
+    """Append the rows of a delivery whose ids are not stored yet.
+
+    Rejected rows are quarantined first, each id once, so a delivery that
+    stopped in between can be run again.
+    """
+    def unseen(rows: DataFrame, table: str) -> DataFrame:
+        return rows.join(store.read(table).select("input_usage_id"), "input_usage_id", "left_anti").select(*rows.columns) \
+            if store.exists(table) else rows
+
+    fresh = unseen(delivery.dropDuplicates(["input_usage_id"]), "fact_inputs")
+    kept, rejected = _staged_input_load(w, fresh)
+    store.append(unseen(rejected, "quarantine_fact_inputs"), "quarantine_fact_inputs")
+    store.append(kept, "fact_inputs", ("year",))
+
+
+def append_input_usage(spark: SparkSession, root: str, cuts: tuple[str, ...] = ("2022-01-01 00:00:00", "2024-01-01 00:00:00"),
+                       out: str | None = None) -> DataFrame:
+    """Append input usage to the stored facts delivery by delivery.
+
+    ``cuts`` part the feed into deliveries by creation time; a row stamped at a
+    cut belongs to the later one.  Stored rows are never written again, and
+    sending a delivery twice adds nothing.
+    """
+    w = Warehouse(spark, root)
+    store, created = _store(spark, out, "append_input_usage"), F.col("created_at")
+    times = [F.lit(c).cast("timestamp") for c in sorted(cuts)]
+    for first, end in zip([None, *times], [*times, None]):
+        since = F.lit(True) if first is None else created >= first
+        until = F.lit(True) if end is None else created < end
+        _append_delivery(store, w, w.raw.input_usage.filter(since & until))
+    return store.read("fact_inputs").select(*wh.INPUT_FACT_COLUMNS)

@@ -1,8 +1,10 @@
 """Table writers: versioned Parquet tables with an atomic commit, and CSV exports.
 
-A table lives in one folder.  Each write lands in a fresh version folder and
-becomes visible only when a small commit file naming it is created under
-``_commits``; readers take the highest-numbered commit.  A job stopped
+A table lives in one folder.  Each write lands in folders of its own and
+becomes visible only when a small commit file is created under ``_commits``.
+The commit lists every folder that makes up the table, so a write can add to
+what is stored, or replace some partitions, without touching the rest; readers
+take the highest-numbered commit.  A job stopped
 mid-write therefore leaves the previous version in place, and rerunning it
 simply commits a new version.  Commit files are created, never overwritten,
 through the Hadoop file-system API, so the same code runs on HDFS, object
@@ -83,8 +85,10 @@ class TableStore:
         """The version of a table described by a commit record."""
         from pyspark.sql.types import StructType
         schema = StructType.fromJson(json.loads(record["schema"]))
+        if not record["folders"]:
+            return self.spark.createDataFrame([], schema)
         return (self.spark.read.schema(schema).option("basePath", record["location"])
-                .parquet(record["location"]).select(*schema.fieldNames()))
+                .parquet(*[f"{record['location']}/{f}" for f in record["folders"]]).select(*schema.fieldNames()))
 
     def folders(self, name: str) -> list[str]:
         """Names of the partition folders directly under ``name``."""
@@ -94,22 +98,32 @@ class TableStore:
         return self.current(name) is not None
 
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
-              meta: dict | None = None) -> dict:
-        """Write ``df`` as a new version of ``name`` and commit it."""
+              meta: dict | None = None, keep: list[str] | None = None) -> dict:
+        """Write ``df`` as a new version of ``name`` and commit it.
+
+        ``keep`` lists folders of the current version that stay in the table as
+        they are; without it, ``df`` replaces the whole table.
+        """
         previous = self.current(name)
         seq = (previous["seq"] + 1) if previous else 1
         version = f"{seq:010d}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        location = f"{self.root}/{name}/versions/{version}"
+        location, written = f"{self.root}/{name}/versions", [f"write={version}"]
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
-        record = {"seq": seq, "version": version, "location": location,
+        writer.parquet(f"{location}/{written[0]}")
+        for _ in partition_by:
+            written = [f"{f}/{n}" for f in written for n in self._fs.list_names(f"{location}/{f}") if "=" in n]
+        record = {"seq": seq, "version": version, "location": location, "folders": [*(keep or []), *written],
                   "partition_by": list(partition_by), "schema": df.schema.json()}
         record.update(meta or {})
         self._fs.write_new(f"{self._commits(name)}/{seq:010d}.json", json.dumps(record))
         return record
 
+    def append(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> dict:
+        """Add rows to a table; what it holds is not written again."""
+        return self.write(df, name, partition_by, keep=(self.current(name) or {"folders": []})["folders"])
+
     def read(self, name: str) -> DataFrame:
         """The committed version of ``name``; its declared schema is reapplied."""
         record = self.current(name)
@@ -175,3 +189,8 @@ def _csv_field(name: str) -> str:
     if any(ch in name for ch in ',"\n'):
         return '"' + name.replace('"', '""') + '"'
     return name
+
+
+def partition_values(folder: str) -> dict[str, str]:
+    """Partition columns and values in a folder's name, such as ``year=2024``."""
+    return dict(part.split("=", 1) for part in folder.split("/")[1:])
