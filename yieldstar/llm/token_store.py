@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from yieldstar.llm.words import mix
 
 BLOCK_DOCUMENTS, BLOCK_IDS = 4096, 4_000_000
-PART_BYTES = 8 << 20  # text encoded at once; one longer document is taken whole
-MEMO_WORDS = 600_000  # encoded words kept at hand, in each of two generations
+PART_BYTES = 4 << 20  # text encoded at once; one longer document is taken whole
+MEMO_WORDS = 300_000  # encoded words kept at hand, in each of two generations
 _SLOT = np.dtype([("print", "<u4"), ("offset", "<u4"), ("count", "<u4")])
 _BLOCK = "shard int, start long, n_ids long, first_key long, last_key long, id_bytes int, payload binary, levels binary, slots binary, keys binary"
 
