@@ -9,12 +9,13 @@ the same filler in the benchmark stands for the same one in the document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from yieldstar.llm.words import Chunk, Words, chunks, windows, word_hashes
+from yieldstar.llm.words import Chunk, chunks, windows, word_hashes
 
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds "
          "ton tons tonne tonnes ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days "
@@ -28,14 +29,27 @@ _DIGIT = np.zeros(256, bool)
 _DIGIT[0x30:0x3A] = True
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".!?:\n"]] = True
+_APART = ~_LETTER  # what ends a run of name words
+_APART[[ord(c) for c in " \t\r'-"]] = False
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (11, 22, 33))
 
 
-def template(chunk: Chunk) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words of letters and digits, their template hashes, and which are placeholders.
+@dataclass
+class Tokens:
+    """Words of a chunk as they are compared: hashes, what fills them, and which are placeholders."""
 
-    A name is a word with a capital that does not begin a sentence.  Points and
-    commas inside a number belong to it.
+    hashes: np.ndarray
+    fillers: np.ndarray
+    slots: np.ndarray
+    rows: np.ndarray  # row r holds tokens rows[r]:rows[r + 1]
+
+
+def template(chunk: Chunk) -> Tokens:
+    """Words of letters and digits, with placeholders for numbers, names and units.
+
+    A name is a run of words with a capital that do not begin a sentence, so a
+    first name and a full name are alike.  Points and commas inside a number
+    belong to it.
     """
     data = chunk.data
     inside = _LETTER[data]
@@ -45,18 +59,22 @@ def template(chunk: Chunk) -> tuple[Words, np.ndarray, np.ndarray]:
     found = word_hashes(chunk, inside, fold_case=True)
     hashes = found.hashes.copy()
     if not len(hashes):
-        return found, hashes, np.zeros(0, bool)
-    digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    stops = np.concatenate([[0], np.cumsum(_STOP[data])])
+        return Tokens(hashes, hashes, np.zeros(0, bool), found.rows)
+    digits, stops, parts = (np.concatenate([[0], np.cumsum(kind[data])]) for kind in (_DIGIT, _STOP, _APART))
     first = data[found.starts]
     number = (digits[found.ends] > digits[found.starts]) & _DIGIT[first]
     opens = np.ones(len(hashes), bool)
     opens[1:] = stops[found.starts[1:]] > stops[found.ends[:-1]]
     opens[found.rows[:-1][np.diff(found.rows) > 0]] = True
-    name = (first >= 0x41) & (first <= 0x5A) & ~opens
     unit = np.isin(hashes, _unit_hashes())
+    name = (first >= 0x41) & (first <= 0x5A) & ~opens & ~unit
     hashes[name], hashes[number], hashes[unit] = _NAME, _NUMBER, _UNIT
-    return found, hashes, name | number | unit
+    begins = np.ones(len(hashes), bool)
+    begins[1:] = ~(name[1:] & name[:-1] & (parts[found.starts[1:]] == parts[found.ends[:-1]]))
+    kept = np.flatnonzero(begins)
+    step = np.arange(len(hashes)) - kept[np.cumsum(begins) - 1]
+    fillers = np.add.reduceat(found.hashes * (2 * step + 1).astype(np.uint64), kept)
+    return Tokens(hashes[kept], fillers, (name | number | unit)[kept], np.searchsorted(kept, found.rows))
 
 
 def _unit_hashes() -> np.ndarray:
@@ -64,14 +82,33 @@ def _unit_hashes() -> np.ndarray:
     return word_hashes(chunk, _LETTER[chunk.data], fold_case=True).hashes
 
 
-def _windows(chunk: Chunk, width: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Template words of a chunk, and hash, position and row of its windows."""
-    found, hashes, slot = template(chunk)
-    count = max(len(hashes) - width + 1, 0)
-    row = np.repeat(np.arange(chunk.rows), np.diff(found.rows))
-    plain = np.concatenate([[0], np.cumsum(~slot)])
+def _windows(tokens: Tokens, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, position and row of the windows of a chunk's tokens."""
+    count = max(len(tokens.hashes) - width + 1, 0)
+    row = np.repeat(np.arange(len(tokens.rows) - 1), np.diff(tokens.rows))
+    plain = np.concatenate([[0], np.cumsum(~tokens.slots)])
     good = np.flatnonzero((row[:count] == row[len(row) - count:]) & (plain[width:][:count] - plain[:count] >= min(MIN_WORDS, width)))
-    return found, windows(hashes, width)[good], good, row[good]
+    return windows(tokens.hashes, width)[good], good, row[good]
+
+
+def _aligned(shifts: np.ndarray, places: np.ndarray, size: int, width: int) -> np.ndarray:
+    """Document position of each of an item's ``size`` words, -1 where no window has it.
+
+    A word that several shifts claim goes to the one with most windows.
+    """
+    _, group, count = np.unique(shifts, return_inverse=True, return_counts=True)
+    order = np.argsort(count[group], kind="stable")  # the last to write stays
+    covered = places[order][:, None] + np.arange(width)
+    found = np.full(size, -1)
+    found[covered.ravel()] = (covered + shifts[order][:, None]).ravel()
+    return found
+
+
+def _whole(found: np.ndarray, width: int) -> np.ndarray:
+    """Which windows of an item have all their words in the document, in order."""
+    lost = np.concatenate([[0], np.cumsum(found < 0)])
+    back = np.concatenate([[0], np.cumsum(found[1:] <= found[:-1])])
+    return (lost[width:] == lost[:-width]) & (back[width - 1:] == back[:len(back) - width + 1])
 
 
 def consistent(ours: np.ndarray, theirs: np.ndarray) -> bool:
@@ -85,8 +122,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, min_shar
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  An item counts
     as held when at least ``min_share`` of its windows of ``width`` template words
-    occur in the document, in line and with consistent fillers.  Returns doc_id,
-    item_id, share and reworded (whether any filler differs), one row per pair.
+    occur in one place of the document, in order and with consistent fillers.
+    Words may be added or missing between stretches of ``width`` words or more.
+    Returns doc_id, item_id, share and reworded (whether any filler differs), one
+    row per pair.
     Null texts count as empty; items with fewer than ``width`` words are too short
     to recognise; rows without an id are left out and repeated rows count once.
     """
@@ -102,46 +141,51 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, min_shar
 
 
 def _search(docs: DataFrame, ids: list[int], texts: list[str], width: int, min_share: float) -> DataFrame:
-    keys, owners, places, fillers, sizes = [], [], [], [], []
+    keys, owners, places, items = [], [], [], []
     for chunk in chunks(pa.array(texts, pa.string())):
-        words, hashes, at, row = _windows(chunk, width)
+        tokens = template(chunk)
+        hashes, at, row = _windows(tokens, width)
         keys.append(hashes)
         owners.append(row + chunk.first)
-        places.append(at - words.rows[row])
-        fillers += [words.hashes[s:e] for s, e in zip(words.rows[:-1], words.rows[1:])]
-        sizes.append(np.bincount(row, minlength=chunk.rows))
+        places.append(at - tokens.rows[row])
+        ends = np.searchsorted(row, np.arange(chunk.rows + 1))
+        items += [(tokens.fillers[tokens.rows[r]:tokens.rows[r + 1]], places[-1][ends[r]:ends[r + 1]]) for r in range(chunk.rows)]
     key = np.concatenate([*keys, np.empty(0, np.uint64)])
     order = np.argsort(key, kind="stable")
+    # Copies of an item lie at least its length apart, so shifts up to half of it belong to one copy.
+    reach = np.array([max(width, len(fillers) // 2) for fillers, _ in items], int)
     index = docs.sparkSession.sparkContext.broadcast(
         (key[order], np.concatenate([*owners, np.empty(0, int)]).astype(int)[order],
-         np.concatenate([*places, np.empty(0, int)]).astype(int)[order],
-         fillers, np.concatenate([*sizes, np.empty(0, int)]), ids))
+         np.concatenate([*places, np.empty(0, int)]).astype(int)[order], items, reach, ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, owner, place, fillers, sizes, ids = index.value
+        key, owner, place, items, reach, ids = index.value
         for batch in batches:
             doc_ids, out = batch.column(0).to_numpy(zero_copy_only=False), []
             for chunk in chunks(batch.column(1)):
-                words, hashes, at, row = _windows(chunk, width)
+                tokens = template(chunk)
+                hashes, at, row = _windows(tokens, width)
                 low = np.searchsorted(key, hashes)
                 count = np.searchsorted(key, hashes, "right") - low
                 hit = np.flatnonzero(count)
                 if not len(hit):
                     continue
                 entry = np.repeat(low[hit] - np.cumsum(count[hit]) + count[hit], count[hit]) + np.arange(count[hit].sum())
-                start = np.repeat(at[hit], count[hit])
-                # Windows in line have the same distance between document and item positions.
-                facts = np.stack([np.repeat(row[hit], count[hit]), owner[entry], start - place[entry], start, place[entry]], 1)
+                # The shift is the distance between document and item positions.
+                facts = np.stack([np.repeat(row[hit], count[hit]), owner[entry], np.repeat(at[hit], count[hit]) - place[entry], place[entry]], 1)
                 facts = facts[np.lexsort(facts.T[::-1])]
-                new = np.flatnonzero(np.concatenate([[True], (facts[1:, :3] != facts[:-1, :3]).any(1), [True]]))
+                apart = (facts[1:, :2] != facts[:-1, :2]).any(1) | (np.diff(facts[:, 2]) > reach[facts[1:, 1]])
+                new = np.flatnonzero(np.concatenate([[True], apart, [True]]))
                 for s, e in zip(new[:-1], new[1:]):
-                    r, item, shift = facts[s, :3].tolist()
-                    share = (e - s) / sizes[item]
-                    if share < min_share:
-                        continue
-                    covered = np.unique((facts[s:e, 4][:, None] + np.arange(width)).ravel())
-                    theirs, ours = fillers[item][covered], words.hashes[covered + shift]
-                    if consistent(ours, theirs):
+                    r, item = facts[s, :2].tolist()
+                    theirs, good = items[item]
+                    if (e - s - 1) * width + 1 < min_share * len(good):
+                        continue  # too few words for the share
+                    found = _aligned(facts[s:e, 2], facts[s:e, 3], len(theirs), width)
+                    share = _whole(found, width)[good].mean()
+                    held = found >= 0
+                    ours, theirs = tokens.fillers[found[held]], theirs[held]
+                    if share >= min_share and consistent(ours, theirs):
                         out.append((int(doc_ids[chunk.first + r]), ids[item], float(share), bool((ours != theirs).any())))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.bool_()))],
