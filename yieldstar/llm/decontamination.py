@@ -4,18 +4,21 @@ Texts become templates: numbers, names and units of measure are replaced by
 typed placeholders.  Windows of template words are looked up by hash among the
 benchmark's, and a match counts where the placeholders are filled consistently:
 the same filler in the benchmark stands for the same one in the document.
+Capitals tell names from other words, so texts in upper case or title case are
+also compared word by word without regard to case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from yieldstar.llm.words import Chunk, chunks, windows, word_hashes
+from yieldstar.llm.words import Chunk, Words, chunks, windows, word_hashes
 
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds "
          "ton tons tonne tonnes ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days "
@@ -44,6 +47,21 @@ class Tokens:
     rows: np.ndarray  # row r holds tokens rows[r]:rows[r + 1]
 
 
+def _words(chunk: Chunk) -> Words:
+    data = chunk.data
+    inside = _LETTER[data]
+    if len(data) > 2:
+        digit = _DIGIT[data]
+        inside[1:-1] |= digit[:-2] & digit[2:] & ((data[1:-1] == 0x2E) | (data[1:-1] == 0x2C))
+    return word_hashes(chunk, inside, fold_case=True)
+
+
+def verbatim(chunk: Chunk) -> Tokens:
+    """Words of letters and digits as they are, none a placeholder."""
+    found = _words(chunk)
+    return Tokens(found.hashes, found.hashes, np.zeros(len(found.hashes), bool), found.rows)
+
+
 def template(chunk: Chunk) -> Tokens:
     """Words of letters and digits, with placeholders for numbers, names and units.
 
@@ -52,11 +70,7 @@ def template(chunk: Chunk) -> Tokens:
     belong to it.
     """
     data = chunk.data
-    inside = _LETTER[data]
-    if len(data) > 2:
-        digit = _DIGIT[data]
-        inside[1:-1] |= digit[:-2] & digit[2:] & ((data[1:-1] == 0x2E) | (data[1:-1] == 0x2C))
-    found = word_hashes(chunk, inside, fold_case=True)
+    found = _words(chunk)
     hashes = found.hashes.copy()
     if not len(hashes):
         return Tokens(hashes, hashes, np.zeros(0, bool), found.rows)
@@ -82,6 +96,14 @@ def _unit_hashes() -> np.ndarray:
     return word_hashes(chunk, _LETTER[chunk.data], fold_case=True).hashes
 
 
+def _readings(texts: pa.Array) -> list[tuple[Callable[[Chunk], Tokens], pa.Array]]:
+    """The ways in which texts are compared: as templates, and word by word in lower case."""
+    lower = pc.utf8_lower(texts)
+    for upper, same in (("\u00df", "ss"), ("\u03c2", "\u03c3")):  # letters with two lower-case forms
+        lower = pc.replace_substring(lower, upper, same)
+    return [(template, texts), (verbatim, lower)]
+
+
 def _windows(tokens: Tokens, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, position and row of the windows of a chunk's tokens."""
     count = max(len(tokens.hashes) - width + 1, 0)
@@ -122,7 +144,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, min_shar
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  An item counts
     as held when at least ``min_share`` of its windows of ``width`` template words
-    occur in one place of the document, in order and with consistent fillers.
+    occur in one place of the document, in order and with consistent fillers, or
+    as many windows of its plain words, whatever their case.
     Words may be added or missing between stretches of ``width`` words or more.
     Returns doc_id, item_id, share and reworded (whether any filler differs), one
     row per pair.
@@ -140,56 +163,67 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, min_shar
     return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("reworded").alias("reworded"))
 
 
-def _search(docs: DataFrame, ids: list[int], texts: list[str], width: int, min_share: float) -> DataFrame:
-    keys, owners, places, items = [], [], [], []
-    for chunk in chunks(pa.array(texts, pa.string())):
-        tokens = template(chunk)
+def _index(read: Callable[[Chunk], Tokens], texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, np.ndarray]:
+    """Sorted window hashes of benchmark texts with item and place, each item's fillers and windows, and its reach."""
+    keys, owners, places, items = [np.empty(0, np.uint64)], [np.empty(0, int)], [np.empty(0, int)], []
+    for chunk in chunks(texts):
+        tokens = read(chunk)
         hashes, at, row = _windows(tokens, width)
         keys.append(hashes)
         owners.append(row + chunk.first)
         places.append(at - tokens.rows[row])
         ends = np.searchsorted(row, np.arange(chunk.rows + 1))
         items += [(tokens.fillers[tokens.rows[r]:tokens.rows[r + 1]], places[-1][ends[r]:ends[r + 1]]) for r in range(chunk.rows)]
-    key = np.concatenate([*keys, np.empty(0, np.uint64)])
+    key = np.concatenate(keys)
     order = np.argsort(key, kind="stable")
     # Copies of an item lie at least its length apart, so shifts up to half of it belong to one copy.
     reach = np.array([max(width, len(fillers) // 2) for fillers, _ in items], int)
+    return key[order], np.concatenate(owners)[order], np.concatenate(places)[order], items, reach
+
+
+def _held(tokens: Tokens, index: tuple, width: int, min_share: float) -> Iterator[tuple[int, int, float, bool]]:
+    """Row, item, share and whether it is reworded, for each copy of an item in a chunk."""
+    key, owner, place, items, reach = index
+    hashes, at, row = _windows(tokens, width)
+    low = np.searchsorted(key, hashes)
+    count = np.searchsorted(key, hashes, "right") - low
+    hit = np.flatnonzero(count)
+    if not len(hit):
+        return
+    entry = np.repeat(low[hit] - np.cumsum(count[hit]) + count[hit], count[hit]) + np.arange(count[hit].sum())
+    # The shift is the distance between document and item positions.
+    facts = np.stack([np.repeat(row[hit], count[hit]), owner[entry], np.repeat(at[hit], count[hit]) - place[entry], place[entry]], 1)
+    facts = facts[np.lexsort(facts.T[::-1])]
+    apart = (facts[1:, :2] != facts[:-1, :2]).any(1) | (np.diff(facts[:, 2]) > reach[facts[1:, 1]])
+    new = np.flatnonzero(np.concatenate([[True], apart, [True]]))
+    for s, e in zip(new[:-1], new[1:]):
+        r, item = facts[s, :2].tolist()
+        theirs, good = items[item]
+        if (e - s - 1) * width + 1 < min_share * len(good):
+            continue  # too few words for the share
+        found = _aligned(facts[s:e, 2], facts[s:e, 3], len(theirs), width)
+        share = _whole(found, width)[good].mean()
+        held = found >= 0
+        ours, theirs = tokens.fillers[found[held]], theirs[held]
+        if share >= min_share and consistent(ours, theirs):
+            yield r, item, float(share), bool((ours != theirs).any())
+
+
+def _search(docs: DataFrame, ids: list[int], texts: list[str], width: int, min_share: float) -> DataFrame:
     index = docs.sparkSession.sparkContext.broadcast(
-        (key[order], np.concatenate([*owners, np.empty(0, int)]).astype(int)[order],
-         np.concatenate([*places, np.empty(0, int)]).astype(int)[order], items, reach, ids))
+        (ids, [_index(read, column, width) for read, column in _readings(pa.array(texts, pa.string()))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, owner, place, items, reach, ids = index.value
+        ids, indexes = index.value
         for batch in batches:
             doc_ids, out = batch.column(0).to_numpy(zero_copy_only=False), []
-            for chunk in chunks(batch.column(1)):
-                tokens = template(chunk)
-                hashes, at, row = _windows(tokens, width)
-                low = np.searchsorted(key, hashes)
-                count = np.searchsorted(key, hashes, "right") - low
-                hit = np.flatnonzero(count)
-                if not len(hit):
-                    continue
-                entry = np.repeat(low[hit] - np.cumsum(count[hit]) + count[hit], count[hit]) + np.arange(count[hit].sum())
-                # The shift is the distance between document and item positions.
-                facts = np.stack([np.repeat(row[hit], count[hit]), owner[entry], np.repeat(at[hit], count[hit]) - place[entry], place[entry]], 1)
-                facts = facts[np.lexsort(facts.T[::-1])]
-                apart = (facts[1:, :2] != facts[:-1, :2]).any(1) | (np.diff(facts[:, 2]) > reach[facts[1:, 1]])
-                new = np.flatnonzero(np.concatenate([[True], apart, [True]]))
-                for s, e in zip(new[:-1], new[1:]):
-                    r, item = facts[s, :2].tolist()
-                    theirs, good = items[item]
-                    if (e - s - 1) * width + 1 < min_share * len(good):
-                        continue  # too few words for the share
-                    found = _aligned(facts[s:e, 2], facts[s:e, 3], len(theirs), width)
-                    share = _whole(found, width)[good].mean()
-                    held = found >= 0
-                    ours, theirs = tokens.fillers[found[held]], theirs[held]
-                    if share >= min_share and consistent(ours, theirs):
-                        out.append((int(doc_ids[chunk.first + r]), ids[item], float(share), bool((ours != theirs).any())))
+            for (read, column), known in zip(_readings(batch.column(1)), indexes):
+                for chunk in chunks(column):
+                    out += [(int(doc_ids[chunk.first + r]), ids[item], share, reworded)
+                            for r, item, share, reworded in _held(read(chunk), known, width, min_share)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.bool_()))],
                 ["doc_id", "item_id", "share", "reworded"])
 
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(run, "doc_id long, item_id long, share double, reworded boolean")
+    texts_only = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts_only.mapInArrow(run, "doc_id long, item_id long, share double, reworded boolean")
