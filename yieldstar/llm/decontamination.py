@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units of measure are replaced by
 typed placeholders.  Windows of template words are looked up by hash among the
 benchmark's, and a match counts where the placeholders are filled consistently:
-the same filler in the benchmark stands for the same one in the document.
+the same filler in the benchmark stands for the same one in the document.  Two
+numbers may become equal, but two names stay apart.
 Capitals tell names from other words, so texts in upper case or title case are
 also compared word by word without regard to case.
 """
@@ -39,11 +40,12 @@ _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (11, 22, 33))
 
 @dataclass
 class Tokens:
-    """Words of a chunk as they are compared: hashes, what fills them, and which are placeholders."""
+    """Words of a chunk as they are compared: hashes, what fills them, and which are placeholders or names."""
 
     hashes: np.ndarray
     fillers: np.ndarray
     slots: np.ndarray
+    names: np.ndarray
     rows: np.ndarray  # row r holds tokens rows[r]:rows[r + 1]
 
 
@@ -59,7 +61,8 @@ def _words(chunk: Chunk) -> Words:
 def verbatim(chunk: Chunk) -> Tokens:
     """Words of letters and digits as they are, none a placeholder."""
     found = _words(chunk)
-    return Tokens(found.hashes, found.hashes, np.zeros(len(found.hashes), bool), found.rows)
+    none = np.zeros(len(found.hashes), bool)
+    return Tokens(found.hashes, found.hashes, none, none, found.rows)
 
 
 def template(chunk: Chunk) -> Tokens:
@@ -73,7 +76,7 @@ def template(chunk: Chunk) -> Tokens:
     found = _words(chunk)
     hashes = found.hashes.copy()
     if not len(hashes):
-        return Tokens(hashes, hashes, np.zeros(0, bool), found.rows)
+        return Tokens(hashes, hashes, np.zeros(0, bool), np.zeros(0, bool), found.rows)
     digits, stops, parts = (np.concatenate([[0], np.cumsum(kind[data])]) for kind in (_DIGIT, _STOP, _APART))
     first = data[found.starts]
     number = (digits[found.ends] > digits[found.starts]) & _DIGIT[first]
@@ -88,7 +91,7 @@ def template(chunk: Chunk) -> Tokens:
     kept = np.flatnonzero(begins)
     step = np.arange(len(hashes)) - kept[np.cumsum(begins) - 1]
     fillers = np.add.reduceat(found.hashes * (2 * step + 1).astype(np.uint64), kept)
-    return Tokens(hashes[kept], fillers, (name | number | unit)[kept], np.searchsorted(kept, found.rows))
+    return Tokens(hashes[kept], fillers, (name | number | unit)[kept], name[kept], np.searchsorted(kept, found.rows))
 
 
 def _unit_hashes() -> np.ndarray:
@@ -133,10 +136,25 @@ def _whole(found: np.ndarray, width: int) -> np.ndarray:
     return (lost[width:] == lost[:-width]) & (back[width - 1:] == back[:len(back) - width + 1])
 
 
-def consistent(ours: np.ndarray, theirs: np.ndarray) -> bool:
-    """Whether equal fillers stand for equal fillers, both ways."""
-    pairs = len(np.unique(np.stack([ours, theirs], 1), axis=0))
-    return pairs == len(np.unique(ours)) == len(np.unique(theirs))
+def consistent(ours: np.ndarray, theirs: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Which of the placeholders are filled in agreement with the others.
+
+    A benchmark filler (``theirs``) stands for the document filler (``ours``) that
+    it has most often, or for itself if that is as frequent.  Where several names
+    have become one, only an unchanged one agrees.
+    """
+    if not len(ours):
+        return np.zeros(0, bool)
+    pairs, first, which, count = np.unique(np.stack([theirs, ours], 1), axis=0, return_index=True, return_inverse=True, return_counts=True)
+    same = pairs[:, 0] == pairs[:, 1]
+    order = np.lexsort([same, count, pairs[:, 0]])
+    best = order[np.append(pairs[order[1:], 0] != pairs[order[:-1], 0], True)]
+    agrees = np.zeros(len(pairs), bool)
+    agrees[best] = True
+    people = best[names[first[best]]]
+    _, new, sharers = np.unique(pairs[people, 1], return_inverse=True, return_counts=True)
+    agrees[people[(sharers[new] > 1) & ~same[people]]] = False
+    return agrees[which.ravel()]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, min_share: float = 0.3) -> DataFrame:
@@ -144,7 +162,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, min_shar
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  An item counts
     as held when at least ``min_share`` of its windows of ``width`` template words
-    occur in one place of the document, in order and with consistent fillers, or
+    occur in one place of the document, in order and with consistent fillers
+    (windows over a filler that disagrees with the others do not count), or
     as many windows of its plain words, whatever their case.
     Words may be added or missing between stretches of ``width`` words or more.
     Returns doc_id, item_id, share and reworded (whether any filler differs), one
@@ -164,7 +183,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, min_shar
 
 
 def _index(read: Callable[[Chunk], Tokens], texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, np.ndarray]:
-    """Sorted window hashes of benchmark texts with item and place, each item's fillers and windows, and its reach."""
+    """Sorted window hashes of benchmark texts with item and place, each item's tokens and windows, and its reach."""
     keys, owners, places, items = [np.empty(0, np.uint64)], [np.empty(0, int)], [np.empty(0, int)], []
     for chunk in chunks(texts):
         tokens = read(chunk)
@@ -173,11 +192,13 @@ def _index(read: Callable[[Chunk], Tokens], texts: pa.Array, width: int) -> tupl
         owners.append(row + chunk.first)
         places.append(at - tokens.rows[row])
         ends = np.searchsorted(row, np.arange(chunk.rows + 1))
-        items += [(tokens.fillers[tokens.rows[r]:tokens.rows[r + 1]], places[-1][ends[r]:ends[r + 1]]) for r in range(chunk.rows)]
+        for r in range(chunk.rows):
+            own = slice(tokens.rows[r], tokens.rows[r + 1])
+            items.append((tokens.fillers[own], tokens.slots[own], tokens.names[own], places[-1][ends[r]:ends[r + 1]]))
     key = np.concatenate(keys)
     order = np.argsort(key, kind="stable")
     # Copies of an item lie at least its length apart, so shifts up to half of it belong to one copy.
-    reach = np.array([max(width, len(fillers) // 2) for fillers, _ in items], int)
+    reach = np.array([max(width, len(fillers) // 2) for fillers, *_ in items], int)
     return key[order], np.concatenate(owners)[order], np.concatenate(places)[order], items, reach
 
 
@@ -198,15 +219,16 @@ def _held(tokens: Tokens, index: tuple, width: int, min_share: float) -> Iterato
     new = np.flatnonzero(np.concatenate([[True], apart, [True]]))
     for s, e in zip(new[:-1], new[1:]):
         r, item = facts[s, :2].tolist()
-        theirs, good = items[item]
+        theirs, slots, names, good = items[item]
         if (e - s - 1) * width + 1 < min_share * len(good):
             continue  # too few words for the share
         found = _aligned(facts[s:e, 2], facts[s:e, 3], len(theirs), width)
+        filled = np.flatnonzero((found >= 0) & slots)
+        ours = tokens.fillers[found[filled]]
+        found[filled[~consistent(ours, theirs[filled], names[filled])]] = -1
         share = _whole(found, width)[good].mean()
-        held = found >= 0
-        ours, theirs = tokens.fillers[found[held]], theirs[held]
-        if share >= min_share and consistent(ours, theirs):
-            yield r, item, float(share), bool((ours != theirs).any())
+        if share >= min_share:
+            yield r, item, float(share), bool((ours != theirs[filled]).any())
 
 
 def _search(docs: DataFrame, ids: list[int], texts: list[str], width: int, min_share: float) -> DataFrame:
