@@ -10,7 +10,7 @@ from yieldstar.llm.decontamination import contaminated
 from yieldstar.llm.line_quality import score_quality, train_quality
 from yieldstar.llm.mixing import mix_sources, topic_of
 from yieldstar.llm.near_duplicates import near_duplicates
-from yieldstar.llm.queries import MIXTURE
+from yieldstar.llm.queries import MIXTURE, MIXTURE_LEAST
 from yieldstar.llm.token_store import read_token_store, write_token_store
 from yieldstar.session import run_folder
 
@@ -40,7 +40,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents to the target shares of sources, languages and topics."""
-    return mix_sources(docs, MIXTURE, columns={"topic": topic_of(F.col("text"))}).drop("mix_probability")
+    return mix_sources(docs, MIXTURE, columns={"topic": topic_of(F.col("text"))}, least=MIXTURE_LEAST).drop("mix_probability")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

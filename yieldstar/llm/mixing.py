@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 MAX_CELLS = 1_000_000
+SHORTFALL = 0.01  # share of the mixture that cells with too few tokens may leave to others
 # What a text must contain to belong to a topic; the first topic that fits decides.
 TOPICS = {"legal": ["licens", "copyright"], "account": ["password", "token"], "contact": ["@", "phone"]}
 
@@ -47,9 +48,43 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200) -> np
     return shares
 
 
+def chances(tokens: np.ndarray, targets: list[np.ndarray], least: float = 0.0) -> np.ndarray:
+    """Chance of each cell's documents, for a sample with the given marginals.
+
+    The sample is as large as the cells allow that make up the mixture, all but
+    ``SHORTFALL`` of it, and holds at least the share ``least`` of the tokens that
+    have a place in it.  Cells with fewer tokens than their part are kept whole,
+    and the others are fitted again to what is left of the targets.
+    """
+    shares = rake(tokens, targets)
+    ratio = np.divide(shares, tokens, out=np.zeros_like(tokens), where=tokens > 0)
+    order = np.argsort(-ratio, axis=None)
+    held = np.cumsum(shares.ravel()[order])
+    usable = tokens[shares > 0].sum()
+    if not usable:
+        return np.where(tokens > 0, 0.0, 1.0)
+    limit = ratio.ravel()[order[min(np.searchsorted(held, SHORTFALL, "right"), len(order) - 1)]]
+    size = min(max(1 / limit if limit else usable, least * usable), usable)
+    goals = [size * t / max(t.sum(), 1e-300) for t in targets]
+    whole = np.zeros(tokens.shape, bool)
+    amount = shares * size
+    while (over := ~whole & (amount > tokens * (1 + 1e-9))).any():
+        whole |= over
+        free = np.where(whole | (shares == 0), 0, tokens)
+        kept = np.where(whole, tokens, 0)
+        # A category whose whole cells fill its goal keeps a little room, so that none of its documents is shut out.
+        left = [np.maximum(goal - kept.sum(tuple(k for k in range(tokens.ndim) if k != i)), goal / 1000) for i, goal in enumerate(goals)]
+        amount = np.where(whole, tokens, rake(free, left) * max(size - kept.sum(), 0))
+    return np.where(tokens > 0, np.minimum(amount / np.maximum(tokens, 1), 1), 1.0)
+
+
 def mix_sources(docs: DataFrame, targets: dict[str, dict[str | None, float] | float], seed: int = 0,
-                columns: dict[str, Column] | None = None) -> DataFrame:
-    """The largest sample without repeats whose expected token shares match ``targets``.
+                columns: dict[str, Column] | None = None, least: float = 0.0) -> DataFrame:
+    """A large sample without repeats whose expected token shares match ``targets``.
+
+    Small cells that lack tokens for their share are kept whole and do not limit
+    the sample, see ``chances``.  With ``least``, at least that share of the tokens
+    stays, even where larger cells then miss their target.
 
     ``targets`` maps a column to shares by value, or to one number: the power to
     which the column's own shares are raised, below 1 to flatten them.
@@ -80,9 +115,7 @@ def mix_sources(docs: DataFrame, targets: dict[str, dict[str | None, float] | fl
         goal = targets[name]
         wanted.append(np.array([goal.get(None if v == "\x00" else v, 0.0) for v in levels[i]], float)
                       if isinstance(goal, dict) else np.where(own > 0, np.maximum(own, 1) ** float(goal), 0))
-    ratio = np.divide(rake(tokens, wanted), tokens, out=np.zeros_like(tokens), where=tokens > 0)
-    chance = ratio / max(ratio.max(initial=0), 1e-300)
-    chance[tokens == 0] = 1.0
+    chance = chances(tokens, wanted, least)
     spark = docs.sparkSession
     table = spark.createDataFrame([(r.cell, float(chance[tuple(p[v] for p, v in zip(place, r.cell))])) for r in rows],
                                   StructType([counted.schema["cell"], StructField("mix_probability", DoubleType())]))

@@ -20,6 +20,7 @@ from yieldstar.session import run_folder
 
 # Shares of tokens in the mixture; a number flattens a column's own shares.
 MIXTURE = {"source": 0.7, "lang": 0.8, "topic": 1.0}
+MIXTURE_LEAST = 0.5  # share of the tokens that stays, however uneven the sources are
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,7 +78,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Documents sampled so that large sources weigh less and languages and topics have given shares."""
     docs = _table(spark, folder, "documents")
-    return mix_sources(docs, MIXTURE, columns={"topic": topic_of(F.col("text"))})
+    return mix_sources(docs, MIXTURE, columns={"topic": topic_of(F.col("text"))}, least=MIXTURE_LEAST)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
