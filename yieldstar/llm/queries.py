@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from yieldstar.llm import personal_data, secrets
+from yieldstar.llm.bpe_automaton import decode_ids, encode_texts
+from yieldstar.llm.centroids import cluster_vectors
 from yieldstar.llm.decontamination import contaminated
+from yieldstar.llm.graph import stored
+from yieldstar.llm.lexical_search import index_documents, search
 from yieldstar.llm.line_quality import score_quality, train_quality
 from yieldstar.llm.mixing import mix_sources, topic_of
 from yieldstar.llm.near_duplicates import near_duplicates
@@ -90,3 +95,28 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty nearest vectors of every twentieth vector."""
     vectors = _table(spark, folder, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as checksums."""
+    vocabulary = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    decoded = decode_ids(encode_texts(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents nearest in words to every benchmark item."""
+    items = _table(spark, folder, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return search(index_documents(_table(spark, folder, "documents")), items, k=10).withColumnRenamed("query_id", "item_id")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, with how compact its cluster and the whole clustering are."""
+    found, centroids = cluster_vectors(_table(spark, folder, "embeddings"))
+    found = stored(found, "vector-clusters")
+    digests = [(i, hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest()) for i, c in enumerate(centroids)]
+    sizes = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    facts = spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(sizes, "cluster")
+    facts = facts.crossJoin(F.broadcast(found.agg(F.sum("distance").alias("inertia"))))  # one row
+    return found.join(F.broadcast(facts), "cluster").select(  # one row per cluster
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
