@@ -120,6 +120,18 @@ def fit_line_model(own: list[np.ndarray], labels: np.ndarray, rounds: int = 150)
     return model
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> DataFrame:
+    """Texts of at most ``max_documents`` rows of ``labels`` (doc_id, quality), for training.
+
+    The ids are chosen before any text is read: those in ``docs`` with the smallest hash.
+    Rows without a label or doc_id are left out; repeated rows count once.
+    """
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # no more rows than the limit
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").alias("quality"))
+
+
 def train_quality(labelled: DataFrame, max_documents: int = 4000) -> LineModel:
     """Fit on at most ``max_documents`` rows of ``labelled`` (doc_id, text, quality 0 or 1).
 

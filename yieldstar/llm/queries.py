@@ -13,7 +13,7 @@ from yieldstar.llm.centroids import cluster_vectors
 from yieldstar.llm.decontamination import contaminated
 from yieldstar.llm.graph import stored
 from yieldstar.llm.lexical_search import index_documents, search
-from yieldstar.llm.line_quality import score_quality, train_quality
+from yieldstar.llm.line_quality import labelled_sample, score_quality, train_quality
 from yieldstar.llm.mixing import mix_sources, topic_of
 from yieldstar.llm.near_duplicates import near_duplicates
 from yieldstar.llm.repeated_lines import remove_repeated_lines
@@ -76,7 +76,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by a model fitted on two thirds of the labels."""
     docs, held_out = _table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
-    model = train_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_quality(labelled_sample(docs, labels))
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

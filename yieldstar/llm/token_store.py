@@ -23,7 +23,8 @@ from yieldstar.llm.words import mix
 
 BLOCK_DOCUMENTS, BLOCK_IDS = 4096, 4_000_000
 PART_BYTES = 4 << 20  # text encoded at once; one longer document is taken whole
-MEMO_WORDS = 300_000  # encoded words kept at hand, in each of two generations
+MEMO_BYTES = 24 << 20  # encoded words kept at hand, in each of two generations
+_ENTRY_BYTES = 160  # what Python adds to an entry's own bytes
 _SLOT = np.dtype([("print", "<u4"), ("offset", "<u4"), ("count", "<u4")])
 _BLOCK = "shard int, start long, n_ids long, first_key long, last_key long, id_bytes int, payload binary, levels binary, slots binary, keys binary"
 
@@ -75,7 +76,7 @@ class WordEncoder:
     """
 
     MARK = "\x00"
-    TAIL = b".,!?;:#$%&*|"
+    TAIL = ".,!?;:#$%&*|"
 
     def __init__(self, model: str, id_type: str):
         from tokenizers import Tokenizer
@@ -87,6 +88,11 @@ class WordEncoder:
         self.folds_case = ids("WORD Word") == ids("word word")
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        self.held = 0  # bytes in ``recent``
+
+    def _keep(self, word: bytes, ids: bytes) -> None:
+        self.recent[word] = ids
+        self.held += len(word) + len(ids) + _ENTRY_BYTES
 
     def _learn(self, missing: list[bytes]) -> None:
         plain = [w for w in missing if b"\x00" not in w] if len(self.mark) == 1 else []
@@ -98,38 +104,41 @@ class WordEncoder:
             ids, size = ids.astype(self.id_type).tobytes(), np.dtype(self.id_type).itemsize
             starts = [0, *((cuts + 1) * size).tolist()]
             for w, s, e in zip(part, starts, [*(cuts * size).tolist(), len(ids)]):
-                self.recent[w] = ids[s:e]
+                self._keep(w, ids[s:e])
         for w in missing if not plain else [w for w in missing if b"\x00" in w]:
             ids = self.tokenizer.encode(w.decode(), add_special_tokens=False).ids
-            self.recent[w] = np.array(ids, self.id_type).tobytes()
+            self._keep(w, np.array(ids, self.id_type).tobytes())
 
-    def _body_and_tail(self, word: bytes) -> tuple[bytes, bytes]:
-        body = word.rstrip(self.TAIL) if self.parts_tail else word
-        if not body or len(body) < len(word) and not body.decode()[-1].isalnum():
-            body = word
-        return body.lower() if self.folds_case else body, word[len(body):]
+    def _bodies_and_tails(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Part each word from the punctuation after its last letter or digit, if the tokenizer does."""
+        trimmed = pc.ascii_rtrim(words, characters=self.TAIL)
+        parted = pc.match_substring_regex(trimmed, r"[\pL\pN]$") if self.parts_tail else pa.repeat(pa.scalar(False), len(words))
+        bodies = pc.if_else(parted, trimmed, words)
+        tails = pc.if_else(parted, pc.replace_substring_regex(words, r"^.*[\pL\pN]", ""), "")
+        return pc.ascii_lower(bodies) if self.folds_case else bodies, tails
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text, as bytes of ``id_type``; a null text has none."""
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
-        if len(self.recent) > MEMO_WORDS:
-            self.older, self.recent = self.recent, {}
+        bodies, tails = self._bodies_and_tails(words.dictionary)
+        parts = pa.concat_arrays([bodies, tails]).dictionary_encode()
+        distinct = parts.dictionary.cast(pa.large_binary()).to_pylist()
+        if self.held > MEMO_BYTES:
+            self.older, self.recent, self.held = self.recent, {}, 0
         missing = []
-        for word in distinct:
-            if word not in self.recent:
-                known = self.older.get(word)
+        for part in distinct:
+            if part not in self.recent:
+                known = self.older.get(part)
                 if known is None:
-                    missing.append(word)
+                    missing.append(part)
                 else:
-                    self.recent[word] = known
-        parts = [self._body_and_tail(word) for word in missing]
-        self._learn(list({part for pair in parts for part in pair}.difference(self.recent)))
-        for word, (body, tail) in zip(missing, parts):
-            self.recent[word] = self.recent[body] + self.recent[tail] if tail else self.recent[body]
+                    self._keep(part, known)
+        self._learn(missing)
+        encoded = pa.array([self.recent[part] for part in distinct], pa.large_binary()).take(parts.indices)
+        encoded = pc.binary_join_element_wise(encoded.slice(0, len(bodies)), encoded.slice(len(bodies)), pa.scalar(b"", pa.large_binary()))
         # The ids of all words in a row lie in one buffer, which is cut where texts end.
-        ids = pa.array([self.recent[w] for w in distinct], pa.large_binary()).take(words.indices)
+        ids = encoded.take(words.indices)
         _, ends, data = ids.buffers()
         ends = np.frombuffer(ends, np.int64)[ids.offset:ids.offset + len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
         cuts = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
