@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from yieldstar.llm.bpe_automaton import TextEncoder, compile_automaton, decode_ids, encode_texts, merge_gadgets
+from yieldstar.llm.bpe_automaton import TextEncoder, compile_automaton, decode_ids, encode_and_decode, encode_texts, merge_gadgets
 
 # Made up for the test: odd letters, white space that is not ASCII, added tokens, very long words.
 TEXTS = ["It's a test. It's a TEST, 10.5% sure!!", "a\x00b \x00 c\x00.", "É. É, x́, Σας ΟΔΟΣ İ ﬁ", "　a\x1cb\x85c ...", None, "", " \n ",
@@ -30,6 +30,7 @@ def test_ids_and_labels_equal_the_library(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string").repartition(3)
     got = decode_ids(encode_texts(docs.union(docs.limit(2)), _file()), _file()).collect()
     assert {r.doc_id: (r.n_tokens, np.frombuffer(r.ids, "<u4").tolist(), r.text) for r in got} == want and len(got) == len(TEXTS) + 2
+    assert {tuple(r) for r in encode_and_decode(docs, _file()).collect()} == {tuple(r) for r in got}
     assert encode_texts(docs.limit(0), _file()).count() == 0
 
 

@@ -27,8 +27,9 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-PART_BYTES = 8 << 20  # text encoded at once; one longer document is taken whole
+PART_BYTES = 4 << 20  # text encoded at once; one longer document is taken whole
 LONG_PIECE = 256  # bytes from which a piece is walked on its own
+_IDS = "doc_id long, n_tokens long, ids binary"
 
 
 def merge_gadgets(merges: list[tuple[int, int, int]], tokens: int, closing: set[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,11 +156,12 @@ def encode_pieces(a: Automaton, pieces: pa.Array) -> pa.ListArray:
     offsets = np.frombuffer(offsets, np.int64)[pieces.offset:pieces.offset + len(pieces) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     start, end = offsets[:-1][order], offsets[1:][order]
-    width = int(lengths[order[0]]) + 1 if len(order) else 1
-    last = np.full((len(order), width), -1, np.int32)
-    for at in range(width - 1):
+    longest = int(lengths[order[0]]) if len(order) else 0
+    base = np.concatenate([[0], np.cumsum(end - start + 1)])[:-1]  # where a piece's prefixes start in ``last``
+    last = np.full(int((end - start + 1).sum()), -1, np.int32)
+    for at in range(longest):
         rows = np.arange(np.searchsorted(start - end, -at, "left"))
-        states = a.state[last[rows, at]] if at else np.zeros(len(rows), np.int32)
+        states = a.state[last[base[rows] + at]] if at else np.zeros(len(rows), np.int32)
         to, nodes = start[rows] + at, np.zeros(len(rows), np.int64)
         while len(rows):
             step = nodes << 8 | data[to]
@@ -170,13 +172,13 @@ def encode_pieces(a: Automaton, pieces: pa.Array) -> pa.ListArray:
             token = np.where(closes, a.final[nodes], a.inner[nodes])
             arc = a.arc[token]
             fits = np.flatnonzero((token >= 0) & (a.allowed[states, arc >> 3] >> (7 - (arc & 7)) & 1 == 1))
-            last[rows[fits], to[fits] - start[rows[fits]]] = token[fits]
+            last[base[rows[fits]] + to[fits] - start[rows[fits]]] = token[fits]
             more = np.flatnonzero(~closes)
             rows, states, to, nodes = rows[more], states[more], to[more], nodes[more]
     found, place, left = [], [], end - start  # read back from the end, one token of every piece a turn
     rows = np.arange(len(order))
     while len(rows):
-        token = last[rows, left[rows]]
+        token = last[base[rows] + left[rows]]
         found.append(token)
         place.append(order[rows])
         left[rows] -= a.size[token]
@@ -236,15 +238,7 @@ def _parts(column: pa.Array) -> Iterator[tuple[int, int]]:
     return pairwise([0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(column)] if len(column) else [])
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Token ids of every row of ``docs`` (doc_id, text).
-
-    Returns doc_id, n_tokens and ids, which holds little-endian 32-bit numbers.  A null
-    or empty text has no tokens.  Repeated rows and rows without a doc_id are encoded
-    like any other; further columns are ignored.
-    """
-    automaton = compile_automaton(tokenizer_file)
-
+def _encode(automaton: Automaton):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(automaton)
         for batch in batches:
@@ -255,14 +249,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(np.diff(offsets)),
                                                   pa.array(packed, pa.binary())], ["doc_id", "n_tokens", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+    return run
 
 
-def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``encoded`` (doc_id, n_tokens, ids) with a column ``text``: the tokens' labels, joined by a space.
-
-    Null ids give an empty text.
-    """
+def _decode(tokenizer_file: str):
     with open(tokenizer_file, encoding="utf-8") as source:
         parsed = json.load(source)
     number = parsed["model"]["vocab"] | {t["content"]: t["id"] for t in parsed["added_tokens"]}
@@ -275,11 +265,36 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for first, end in _parts(batch.column(2)):
                 part = batch.slice(first, end - first)
-                ids = part.column(2).fill_null(b"").cast(pa.large_binary())
-                counts = pc.binary_length(ids).to_numpy() // 4
+                ids = part.column(2).fill_null(b"")
+                offsets = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy() // 4)]).astype(np.int32)
                 values = np.frombuffer(b"".join(ids.to_pylist()), "<u4").astype(np.int32)
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                texts = pa.ListArray.from_arrays(offsets, label.take(pa.array(values)))
-                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(texts, " ")], ["doc_id", "n_tokens", "ids", "text"])
+                texts = pc.binary_join(pa.ListArray.from_arrays(offsets, label.take(pa.array(values))), " ")
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "n_tokens", "ids", "text"])
+
+    return run
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Token ids of every row of ``docs`` (doc_id, text).
+
+    Returns doc_id, n_tokens and ids, which holds little-endian 32-bit numbers.  A null
+    or empty text has no tokens.  Repeated rows and rows without a doc_id are encoded
+    like any other; further columns are ignored.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInArrow(_encode(compile_automaton(tokenizer_file)), _IDS)
+
+
+def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encoded`` (doc_id, n_tokens, ids) with a column ``text``: the tokens' labels, joined by a space.
+
+    Null ids give an empty text.
+    """
+    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(_decode(tokenizer_file), f"{_IDS}, text string")
+
 
-    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids binary, text string")
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """What :func:`decode_ids` gives for :func:`encode_texts`, in one step of the same workers."""
+    encode, decode = _encode(compile_automaton(tokenizer_file)), _decode(tokenizer_file)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInArrow(lambda batches: decode(encode(batches)), f"{_IDS}, text string")

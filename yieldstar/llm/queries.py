@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from yieldstar.llm import personal_data, secrets
-from yieldstar.llm.bpe_automaton import decode_ids, encode_texts
+from yieldstar.llm.bpe_automaton import encode_and_decode
 from yieldstar.llm.centroids import cluster_vectors
 from yieldstar.llm.decontamination import contaminated
 from yieldstar.llm.graph import stored
@@ -100,7 +100,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as checksums."""
     vocabulary = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    decoded = decode_ids(encode_texts(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    decoded = encode_and_decode(_table(spark, folder, "documents"), vocabulary)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 

@@ -25,6 +25,7 @@ BLOCK_DOCUMENTS, BLOCK_IDS = 4096, 4_000_000
 PART_BYTES = 4 << 20  # text encoded at once; one longer document is taken whole
 MEMO_BYTES = 24 << 20  # encoded words kept at hand, in each of two generations
 _ENTRY_BYTES = 160  # what Python adds to an entry's own bytes
+BATCH_ROWS, _BATCH_SETTING = 1500, "spark.sql.execution.arrow.maxRecordsPerBatch"  # texts on their way to a task's encoder
 _SLOT = np.dtype([("print", "<u4"), ("offset", "<u4"), ("count", "<u4")])
 _BLOCK = "shard int, start long, n_ids long, first_key long, last_key long, id_bytes int, payload binary, levels binary, slots binary, keys binary"
 
@@ -209,8 +210,13 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 4, spark.sparkContext.defaultParallelism)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(_encode_blocks(model, end_id, "<u2" if top < 2**16 else "<u4"), _BLOCK).write.option(
-        "compression", "zstd").parquet(folder)
+    blocks = ordered.mapInArrow(_encode_blocks(model, end_id, "<u2" if top < 2**16 else "<u4"), _BLOCK)
+    rows = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        blocks.write.option("compression", "zstd").parquet(folder)
+    finally:
+        spark.conf.set(_BATCH_SETTING, rows)
 
 
 def _find(wanted: np.ndarray, row: dict) -> Iterator[tuple[int, int, np.ndarray]]:
