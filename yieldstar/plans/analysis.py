@@ -130,16 +130,26 @@ def trend_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.trend_forecast(observations(spark, root))
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far the trend forecast was off in the past, per crop and step ahead."""
+    return forecast.forecast_backtest(observations(spark, root))
+
+
 def history_with_forecast(spark: SparkSession, root: str) -> DataFrame:
     obs = observations(spark, root)
     return forecast.history_with_forecast(obs, forecast.trend_forecast(obs))
 
 
-def export_trend_forecast(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write every series' forecast as one CSV file and return what it reads back."""
-    f = forecast.trend_forecast(observations(spark, root)).select(
+def forecast_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every series' forecast under the column names of the export."""
+    return forecast.trend_forecast(observations(spark, root)).select(
         "farm", "crop", F.col("month_label").alias("Month"), F.col("forecast_mt").alias("Forecast_MT"),
         F.col("ci_lower").alias("CI_Lower"), F.col("ci_upper").alias("CI_Upper"))
+
+
+def export_trend_forecast(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every series' forecast as one CSV file and return what it reads back."""
+    f = forecast_table(spark, root)
     folder = out or run_folder(spark, "export_trend_forecast")
     path = write_single_csv(order_report(f.withColumn("_m", F.to_date("Month", "MMM yyyy")), ["farm", "crop", "_m"])
                             .drop("_m"), folder, "trend_forecast")

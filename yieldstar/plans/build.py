@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ..operators import warehouse as wh
 from ..operators.extract import observation_extract
+from ..operators.keys import assign_ids
 from ..session import checkpoint_root, run_folder
 from ..sources.sinks import TableStore, partition_values
+from ..sources.tables import conform_table
 from .warehouse import DEFAULT_AS_OF, Warehouse
 
 # Default watermark of the incremental load: reports arriving from here on
@@ -149,7 +151,10 @@ def _merge_unmerged(store: TableStore, w: Warehouse, raw: DataFrame) -> None:
     pool = batch if latest is None else latest.join(ids, "yield_id", "left_semi").select(*raw.columns).unionByName(batch)
     winners = wh.latest_versions(pool).checkpoint(eager=True)
     kept, rejected = wh.yield_load(batch, w.calendar, w.raw.farm, w.crops, winners=winners)
-    store.write(rejected, "quarantine_fact_yield" if current is None else "quarantine_fact_yield_batch")
+    # Every batch keeps its own rejected rows; a batch that is run again replaces them.
+    number = current["seq"] + 1 if current else 1
+    earlier = [f for f in (store.current("quarantine_fact_yield") or {"folders": []})["folders"] if partition_values(f).get("batch") != str(number)]
+    store.write(rejected.withColumn("batch", F.lit(number)), "quarantine_fact_yield", ("batch",), keep=earlier)
     store.write(winners if latest is None else latest.join(ids, "yield_id", "left_anti").unionByName(winners), "yield_latest")
     merged, keep = kept, []
     if facts is not None:
@@ -232,3 +237,67 @@ def append_input_usage(spark: SparkSession, root: str, cuts: tuple[str, ...] = (
         until = F.lit(True) if end is None else created < end
         _append_delivery(store, w, w.raw.input_usage.filter(since & until))
     return store.read("fact_inputs").select(*wh.INPUT_FACT_COLUMNS)
+
+
+def load_upload(spark: SparkSession, root: str, upload: DataFrame, as_of: str = "2026-01-01 00:00:00",
+                out: str | None = None) -> DataFrame:
+    """Add uploaded yield reports, which come without ids, notes and stamps, to the stored facts.
+
+    Every row is a report of its own, repeated rows included, and gets ``as_of`` as its
+    stamps.  Its new id is negative and counted down from a reservation in the store,
+    so uploads never share an id, and ids that the feed gives later never meet one.
+    Rejected rows are appended to ``quarantine_upload`` with a reason.  Without a stored
+    fact table under ``out``, the feed is loaded first.  Returns the facts that were added.
+    """
+    w = Warehouse(spark, root)
+    store, feed = _store(spark, out, "load_upload"), w.raw.yield_report
+    if not store.exists("fact_yield"):
+        _write_split(store, *_staged_yield_load(w, feed), "fact_yield", ("period_type", "year"))
+    stamp = F.lit(as_of).cast("timestamp")
+    rows = conform_table(upload, "yield_report", {"is_verified": False, "created_at": stamp, "updated_at": stamp}).drop("yield_id")
+    lowest = feed.agg(F.min("yield_id")).first()[0] or 0
+    before = store.reserve_numbers("fact_yield", rows.count(), above=max(0, -lowest))
+    numbered = assign_ids(rows, ["date_id", "farm_id", "crop_id"], before, "number").withColumn("yield_id", -F.col("number"))
+    classified = wh.classify_yield_versions(numbered.select(*feed.columns), w.calendar, w.raw.farm, w.crops)
+    store.append(classified.filter("reject_reason is not null").select(*feed.columns, "reject_reason"), "quarantine_upload")
+    added = store.append(wh.yield_fact_rows(classified), "fact_yield", ("period_type", "year"))
+    return store.read_added(added).select(*wh.YIELD_FACT_COLUMNS)
+
+
+def replay_unknown_farms(store: TableStore, w: Warehouse) -> DataFrame:
+    """Add quarantined reports whose farm has been registered since to the stored facts.
+
+    Only reports that waited for their farm are read and checked again; those that
+    fail another rule now carry that reason.  The facts are committed before the
+    quarantine, and reports already among them are left out, so a replay that stopped
+    in between can be run again.  Returns the facts that were added.
+    """
+    quarantine = store.current("quarantine_fact_yield")
+    waits = {f for f in quarantine["folders"] if partition_values(f)["reject_reason"] == "farm_unknown"}
+    waiting = store.read_record({**quarantine, "folders": sorted(waits)})
+    columns = [c for c in waiting.columns if c != "reject_reason"]
+    classified = wh.classify_yield_versions(waiting.select(*columns), w.calendar, w.raw.farm, w.crops).checkpoint(eager=True)
+    known = store.read("fact_yield").select("yield_id")
+    added = store.append(wh.yield_fact_rows(classified).join(known, "yield_id", "left_anti"), "fact_yield", ("period_type", "year"))
+    store.write(classified.filter("reject_reason is not null").select(*columns, "reject_reason"), "quarantine_fact_yield",
+                ("reject_reason",), keep=[f for f in quarantine["folders"] if f not in waits])
+    return store.read_added(added).select(*wh.YIELD_FACT_COLUMNS)
+
+
+def replay_quarantine(spark: SparkSession, root: str, known_at: str = "2022-01-01 00:00:00", out: str | None = None) -> DataFrame:
+    """Replay quarantined yield reports once their farms are registered.
+
+    Without a stored fact table under ``out``, the feed is first loaded as of
+    ``known_at``, when farms created later were still unknown; their reports wait in
+    quarantine.  Returns the facts that the replay adds.
+    """
+    w = Warehouse(spark, root)
+    store = _store(spark, out, "replay_quarantine")
+    if not store.exists("fact_yield"):
+        created = F.col("created_at")
+        farms = w.raw.farm.filter(created.isNull() | (created < F.lit(known_at).cast("timestamp")))
+        winners = wh.latest_versions(w.raw.yield_report).checkpoint(eager=True)
+        kept, rejected = wh.yield_load(w.raw.yield_report, w.calendar, farms, w.crops, winners=winners)
+        store.write(rejected, "quarantine_fact_yield", ("reject_reason",))
+        store.write(kept, "fact_yield", ("period_type", "year"))
+    return replay_unknown_farms(store, w)

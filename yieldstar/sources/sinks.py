@@ -17,7 +17,8 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 class _FileSystem:
@@ -46,7 +47,7 @@ class _FileSystem:
         out = self.fs.create(tmp, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if not self.fs.rename(tmp, self.path(p)):
+        if self.exists(p) or not self.fs.rename(tmp, self.path(p)):
             self.fs.delete(tmp, False)
             raise FileExistsError(p)
 
@@ -90,6 +91,10 @@ class TableStore:
         return (self.spark.read.schema(schema).option("basePath", record["location"])
                 .parquet(*[f"{record['location']}/{f}" for f in record["folders"]]).select(*schema.fieldNames()))
 
+    def read_added(self, record: dict) -> DataFrame:
+        """Only the rows that a commit wrote itself."""
+        return self.read_record({**record, "folders": record["added"]})
+
     def folders(self, name: str) -> list[str]:
         """Names of the partition folders directly under ``name``."""
         return [n for n in self._fs.list_names(f"{self.root}/{name}") if "=" in n]
@@ -104,9 +109,25 @@ class TableStore:
         ``keep`` lists folders of the current version that stay in the table as
         they are; without it, ``df`` replaces the whole table.
         """
-        previous = self.current(name)
-        seq = (previous["seq"] + 1) if previous else 1
-        version = f"{seq:010d}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        seq = (self.current(name) or {"seq": 0})["seq"] + 1
+        version, written = self._write_folders(df, name, partition_by)
+        return self._commit(df, name, partition_by, seq, version, written, keep or [], meta)
+
+    def append(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> dict:
+        """Add rows to a table; what it holds is not written again.
+
+        When another job commits first, the new folders are added to its version.
+        """
+        version, written = self._write_folders(df, name, partition_by)
+        while True:
+            stored = self.current(name) or {"seq": 0, "folders": []}
+            try:
+                return self._commit(df, name, partition_by, stored["seq"] + 1, version, written, stored["folders"])
+            except FileExistsError:
+                continue
+
+    def _write_folders(self, df: DataFrame, name: str, partition_by: tuple[str, ...]) -> tuple[str, list[str]]:
+        version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         location, written = f"{self.root}/{name}/versions", [f"write={version}"]
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -114,15 +135,31 @@ class TableStore:
         writer.parquet(f"{location}/{written[0]}")
         for _ in partition_by:
             written = [f"{f}/{n}" for f in written for n in self._fs.list_names(f"{location}/{f}") if "=" in n]
-        record = {"seq": seq, "version": version, "location": location, "folders": [*(keep or []), *written],
-                  "partition_by": list(partition_by), "schema": df.schema.json()}
+        return version, written
+
+    def _commit(self, df: DataFrame, name: str, partition_by: tuple[str, ...], seq: int, version: str, written: list[str],
+                keep: list[str], meta: dict | None = None) -> dict:
+        record = {"seq": seq, "version": version, "location": f"{self.root}/{name}/versions", "folders": [*keep, *written],
+                  "added": written, "partition_by": list(partition_by), "schema": df.schema.json()}
         record.update(meta or {})
         self._fs.write_new(f"{self._commits(name)}/{seq:010d}.json", json.dumps(record))
         return record
 
-    def append(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> dict:
-        """Add rows to a table; what it holds is not written again."""
-        return self.write(df, name, partition_by, keep=(self.current(name) or {"folders": []})["folders"])
+    def reserve_numbers(self, name: str, count: int, above: int = 0) -> int:
+        """Set ``count`` numbers aside for new rows of a table; returns the number before the first.
+
+        Reservations are files that only one job can create, so jobs that run at once
+        get different numbers.  Those of a job that stops are never given again.
+        """
+        folder = f"{self.root}/{name}/_numbers"
+        while True:
+            taken = sorted(n for n in self._fs.list_names(folder) if n.endswith(".json"))
+            before = max(above, json.loads(self._fs.read_text(f"{folder}/{taken[-1]}"))["last"] if taken else 0)
+            try:
+                self._fs.write_new(f"{folder}/{len(taken) + 1:010d}.json", json.dumps({"last": before + count}))
+                return before
+            except FileExistsError:
+                continue
 
     def read(self, name: str) -> DataFrame:
         """The committed version of ``name``; its declared schema is reapplied."""
@@ -139,12 +176,28 @@ CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 NEVER_TEXT = "\x00"
 
 
-def read_single_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back a file that :func:`write_single_csv` wrote."""
-    return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+def read_single_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
+    """Read back a file that :func:`write_single_csv` wrote.
+
+    A file whose texts hold no ``line_breaks`` is read in parallel.
+    """
+    return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").option("multiLine", line_breaks)
             .options(**{**CSV_TEXT, "emptyValue": "", "nullValue": NEVER_TEXT}).csv(path))
 
 
+def numbered_records(rows: DataFrame) -> DataFrame:
+    """Records read from one text file with ``line_no``, their position in it from 1.
+
+    Each block of the file is numbered where it is read; the records of earlier
+    blocks are added from one count per block.
+    """
+    rows = rows.withColumn("_block", F.col("_metadata.file_block_start")).withColumn("_at", F.monotonically_increasing_id())
+    blocks = rows.groupBy("_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_block")) - F.col("_n")
+    blocks = blocks.select("_block", (earlier - F.col("_first") + 1).alias("_shift"))
+    return rows.join(F.broadcast(blocks), "_block").withColumn("line_no", F.col("_at") + F.col("_shift")).drop("_block", "_at", "_shift")
+
+
 def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Write ``df`` as one UTF-8 CSV file with a header row and ISO dates.
 
