@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from yieldstar.plans import reports, weekly
+from yieldstar.plans import reports, versions, weekly
+from yieldstar.sources.sinks import TableStore
 from yieldstar.streaming import arrivals, utilisation, weekly as weekly_stream
 
 from .compare import compare
@@ -44,6 +48,25 @@ def test_weekly_stream_resumes_and_matches_rebuild(spark, sf001, tmp_path):
     assert not compare(_rows(final), _rows(expected), final.columns)
 
 
+def test_weekly_stream_writes_only_touched_ranges_again(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "ID_RANGE", 100)
+    files = split_feed(sf0001, tmp_path, "yield_report", 1)
+    (path, rows), out = files[0], str(tmp_path / "state")
+    pq.write_table(rows, path)
+    weekly_stream.weekly_kpi_stream(spark, str(tmp_path), out=out)
+    store = TableStore(spark, out)
+    before = {n: store.current(n)["folders"] for n in ("yield_latest", "weekly_summary")}
+    first = rows.filter(pc.equal(rows["period_type"], "WEEKLY")).slice(0, 1)
+    changed = first.set_column(rows.schema.get_field_index("updated_at"), rows.schema.field("updated_at"),
+                               pa.array([dt.datetime(2030, 1, 1)]).cast(rows.schema.field("updated_at").type))
+    pq.write_table(changed, path.with_name("part-001.parquet"))  # a correction of one report
+    final = weekly_stream.weekly_kpi_stream(spark, str(tmp_path), out=out)
+    for name, old in before.items():
+        assert len(set(old) - set(store.current(name)["folders"])) <= 1 < len(old), name
+    expected = weekly.rebuild_weekly_kpi(spark, str(tmp_path), out=str(tmp_path / "rebuild")).drop("refreshed_at")
+    assert not compare(_rows(final), _rows(expected), final.columns)
+
+
 def test_utilisation_stream_resumes_and_matches_view(spark, sf001, tmp_path):
     files = split_feed(sf001, tmp_path, "input_usage", 3)
     pq.write_table(files[0][1], files[0][0])

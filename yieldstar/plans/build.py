@@ -17,6 +17,7 @@ from ..operators.keys import assign_ids
 from ..session import checkpoint_root, run_folder
 from ..sources.sinks import TableStore, partition_values
 from ..sources.tables import conform_table
+from .versions import StoredVersions
 from .warehouse import DEFAULT_AS_OF, Warehouse
 
 # Default watermark of the incremental load: reports arriving from here on
@@ -138,24 +139,24 @@ def _merge_unmerged(store: TableStore, w: Warehouse, raw: DataFrame) -> None:
     """
     current = store.current("fact_yield")
     marks = store.write(_arrival_marks(raw), "merged_arrivals")
-    batch, facts, latest = raw, None, None
+    batch, facts = raw, None
     if current is not None:
         days = store.read_record(marks).exceptAll(store.read_record(current["merged"])).select("arrival_day")
         if days.isEmpty():
             return
         batch = raw.join(days, F.to_date(wh.arrival_time()) == days["arrival_day"], "left_semi")
         facts = store.read_record(current)
-    if store.exists("yield_latest"):
-        latest = store.read("yield_latest")
     ids = batch.select("yield_id").distinct()
-    pool = batch if latest is None else latest.join(ids, "yield_id", "left_semi").select(*raw.columns).unionByName(batch)
+    versions = StoredVersions(store, store.current("yield_latest"), ids)
+    stored = versions.of_delivery()
+    pool = batch if stored is None else stored.select(*raw.columns).unionByName(batch)
     winners = wh.latest_versions(pool).checkpoint(eager=True)
     kept, rejected = wh.yield_load(batch, w.calendar, w.raw.farm, w.crops, winners=winners)
     # Every batch keeps its own rejected rows; a batch that is run again replaces them.
     number = current["seq"] + 1 if current else 1
     earlier = [f for f in (store.current("quarantine_fact_yield") or {"folders": []})["folders"] if partition_values(f).get("batch") != str(number)]
     store.write(rejected.withColumn("batch", F.lit(number)), "quarantine_fact_yield", ("batch",), keep=earlier)
-    store.write(winners if latest is None else latest.join(ids, "yield_id", "left_anti").unionByName(winners), "yield_latest")
+    versions.write(winners)
     merged, keep = kept, []
     if facts is not None:
         # Only partitions that lose or gain a report are written again; there are a few per year.
