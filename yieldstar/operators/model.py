@@ -1,8 +1,8 @@
 """The yield regression model: design matrix, repeatable split, OLS fit and scoring.
 
 The fit is distributed the way MLlib's normal-equation solver is: one Spark
-aggregation builds XᵀX and Xᵀy (a few hundred sums, whatever the row count),
-and only that small matrix reaches the driver, where a least-squares solve
+aggregation builds the sums behind XᵀX and Xᵀy (a fixed number per crop), and only
+these reach the driver, where a least-squares solve
 that tolerates collinear features gives the coefficients.  Category levels
 and per-feature means and deviations are the only other values collected.
 """
@@ -96,26 +96,35 @@ def holdout_split(wide: DataFrame, test_share: float = 0.2, seed: int = 42) -> D
 
 
 def fit_ols(train: DataFrame, features: list[str], target: str = "yield_mt") -> tuple[np.ndarray, int]:
-    """Coefficients [intercept, *features] of OLS with intercept, and the row count."""
-    cols = [F.lit(1.0), *[F.col(f) for f in features]]
-    y = F.col(target).cast("double")
-    k = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(k):
-        aggs.append(F.sum(cols[i] * y).alias(f"xy_{i}"))
-        for j in range(i, k):
-            aggs.append(F.sum(cols[i] * cols[j]).alias(f"xx_{i}_{j}"))
-    row = train.agg(*aggs).first()
-    n = int(row["n"])
-    if n == 0:
+    """Coefficients [intercept, *features] of OLS with intercept, and the row count.
+
+    Crop indicators are the same in all rows of a crop.  So the products of the other
+    columns, summed per crop, give every entry of the normal equations: their number
+    does not depend on how many crops there are.
+    """
+    shared = [f for f in features if f in BASE_FEATURES]
+    own = [f for f in features if f not in BASE_FEATURES]
+    cols = [F.lit(1.0), *[F.col(f) for f in shared], F.col(target).cast("double")]
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    indicators = F.array(*[F.col(f) for f in own]) if own else F.array().cast("array<double>")
+    crops = train.groupBy("crop").agg(F.max(indicators).alias("own"), *[F.sum(cols[i] * cols[j]).alias(f"p_{i}_{j}") for i, j in pairs]).collect()
+    k = len(features) + 1
+    if not crops:
         return np.full(k, np.nan), 0
-    xtx = np.zeros((k, k))
-    xty = np.zeros(k)
-    for i in range(k):
-        xty[i] = row[f"xy_{i}"]
-        for j in range(i, k):
-            xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"]
-    beta, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
+    xtx, xty, n, s = np.zeros((k, k)), np.zeros(k), 0, len(shared) + 1
+    for row in crops:  # one per crop of the catalogue
+        products = np.zeros((s + 1, s + 1))
+        for i, j in pairs:
+            products[i, j] = products[j, i] = row[f"p_{i}_{j}"]
+        own_values = np.array(row["own"], float)
+        xtx[:s, :s] += products[:s, :s]
+        xtx[:s, s:] += np.outer(products[0, :s], own_values)
+        xtx[s:, s:] += products[0, 0] * np.outer(own_values, own_values)
+        xty += np.concatenate([products[:s, s], products[0, s] * own_values])
+        n += round(products[0, 0])
+    xtx[s:, :s] = xtx[:s, s:].T
+    order = [0, *[1 + (shared + own).index(f) for f in features]]
+    beta, *_ = np.linalg.lstsq(xtx[np.ix_(order, order)], xty[order], rcond=None)
     return beta, n
 
 
