@@ -189,6 +189,8 @@ def _encode_blocks(model: str, end_id: int, id_type: str):
                     held += len(texts[-1]) // len(end)
         if keys:
             yield close()
+        del encoder, texts
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     return run
 
@@ -207,7 +209,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     top = max([end_id, *parsed["model"]["vocab"].values(), *(t["id"] for t in parsed["added_tokens"])])
     # Few, large shards: a task encodes each distinct word once.
     spark = docs.sparkSession
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 4, spark.sparkContext.defaultParallelism)
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 2, spark.sparkContext.defaultParallelism)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     blocks = ordered.mapInArrow(_encode_blocks(model, end_id, "<u2" if top < 2**16 else "<u4"), _BLOCK)
@@ -236,7 +238,8 @@ def _find(wanted: np.ndarray, row: dict) -> Iterator[tuple[int, int, np.ndarray]
 def _read(wanted: list[int] | None, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for values in zip(*batch.columns):  # binary values stay where they are
+                row = {name: memoryview(v.as_buffer()) if pa.types.is_binary(v.type) else v.as_py() for name, v in zip(batch.schema.names, values)}
                 keys = np.frombuffer(row["keys"], np.int64) if wanted is None else np.array(
                     [k for k in wanted if row["first_key"] <= k <= row["last_key"]], np.int64)
                 out = [(key, row["shard"], row["start"] + offset, len(ids), zlib.crc32(ids.astype("<u4").tobytes()),
