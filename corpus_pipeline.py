@@ -1,4 +1,9 @@
-"""From raw documents to a mixed, encoded training corpus, one written stage after another."""
+"""From raw documents to a mixed, encoded training corpus, one written stage after another.
+
+Every stage takes tables with nulls in any column, repeated rows and no rows at all.
+A null text counts as empty.  Rows without a doc_id stay until the encoding, which
+leaves them out and writes the repeated rows of a document once.
+"""
 
 from __future__ import annotations
 
