@@ -1,15 +1,14 @@
 """Similarity join of documents by the Jaccard index of their word n-grams.
 
-A grouped prefix join.  Shingles are ordered by hash, and a document's prefix is
-the run of its shingles in one range of hash values.  Two sets whose Jaccard
-index reaches the threshold differ in at most ``d`` shingles, so of more than
-``d`` ranges at least one holds the same shingles in both: taking each range in
-turn as the start of the order, linked documents share a whole prefix in some
-turn.  Documents of one size class with an identical prefix form a group; only
-the group, not its pairs, is passed on.  Groups that overlap are joined to
-cells, and a cell's members are expanded and verified against each other with
-their full sets.  Nothing depends on how common a shingle is, so passages that
-many documents share bring no candidates of their own.
+A grouped prefix join in which ranges of hash values take the place of single words.
+Every set is cut into the shingles of each range, and the content of a range is one
+key.  Sets that reach the threshold differ in at most ``d`` shingles, so at least all
+but ``d`` of their keys are equal.  Keys are ordered from rare to common, and a set's
+prefix is its first ``d + 1`` keys: two similar sets have one in common.  Sets with
+the same key in their prefixes form a group; only the group is passed on, not its
+pairs.  A set with more than ``d`` keys of its own is in no group, so documents that
+only share a passage are never compared, however many they are.  Groups that overlap
+are joined to cells, whose members are expanded and verified with their full sets.
 """
 
 from __future__ import annotations
@@ -24,122 +23,203 @@ from yieldstar.llm.graph import components, stored
 from yieldstar.llm.words import chunks, mix, shingle_sets, words
 
 CELL_DOCUMENTS, CELL_SHINGLES = 1024, 1_000_000  # a larger cell is cut into blocks
+KEY_BYTES = 5  # of a key's hash that are sent beside its bucket; keys that clash only bring more to verify
+_PACKED = "bucket int, kind int, a binary, b binary"
 _ROWS = "kind int, a long, b long, c long"
+_FACTS, _KEYS = 0, 1
 
 
-def size_classes(threshold: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower size bounds of the classes, the number of hash ranges of each, and how
-    many of those are spare.
+def size_classes(threshold: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lower size bounds of the classes, and the number of hash ranges of each.
 
-    Linked sets fall in one class or in neighbouring ones.  A set rarely has more
-    empty ranges than are spare, and only then must its empty ranges form groups:
-    ranges hold about threshold / (100 - threshold) shingles, so the share of
-    empty ones is about exp of minus that, and three times as many are added.
+    Linked sets fall in one class or in neighbouring ones.  There are about twice as
+    many ranges as linked sets of a class can differ in, so half of their keys are equal.
     """
     bounds = [1]
     while bounds[-1] <= largest:
         bounds.append(bounds[-1] * 100 // threshold + 1)
     low = np.array(bounds, np.int64)
-    needed = (low[1:] - 1) * (100 - threshold) // threshold + 1
-    spare = 2 + (3 * needed * np.exp(-threshold / max(100 - threshold, 1))).astype(np.int64)
-    return low, needed + spare, spare
+    return low, 2 * ((low[1:] - 1) * (100 - threshold) // threshold) + 1
 
 
-def prefix_keys(tokens: np.ndarray, offsets: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of (size class, hash range, shingles in it) and the row each belongs to."""
+def prefix_lengths(sizes: np.ndarray, threshold: int) -> np.ndarray:
+    """Keys in the prefix of each set, in its own class and in the one below: one more
+    than the shingles in which a linked set of that class can differ."""
+    low, _ = size_classes(threshold, int(sizes.max(initial=1)))
+    below = low[np.maximum(np.searchsorted(low, sizes, "right") - 1, 0)] - 1  # largest size of the class below
+    apart = 100 - threshold
+    return np.stack([sizes * apart // threshold, np.minimum(below * apart // threshold, (sizes + below) * apart // (100 + threshold))]) + 1
+
+
+def range_keys(tokens: np.ndarray, offsets: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of (size class, hash range, shingles in it), the place 2 * row + step that each
+    belongs to, and the number of keys per step and row.
+
+    Step 0 is the set's own size class, step 1 the class below.  Empty ranges are equal in
+    many sets and end the order, so only sets whose prefix reaches them have keys for
+    these; their lowest bit is set.
+    """
     sizes = np.diff(offsets)
-    low, ranges, spare = size_classes(threshold, int(sizes.max(initial=1)))
+    low, ranges = size_classes(threshold, int(sizes.max(initial=1)))
     own = np.searchsorted(low, sizes, "right") - 1
-    keys, owners = [], []
-    spread = mix(tokens)
+    lengths = prefix_lengths(sizes, threshold)
+    keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    held = np.zeros((2, len(sizes)), np.int64)
+    spread, owner = mix(tokens), np.repeat(np.arange(len(sizes)), sizes)
     for step in (0, 1):
         level = own - step
         takes_part = (sizes > 0) & (level >= 0)
         count = np.where(takes_part, ranges[np.maximum(level, 0)], 0)
-        inside = np.repeat(takes_part, sizes)
-        row = np.repeat(np.arange(len(sizes)), sizes)[inside]
+        inside = takes_part[owner]
+        row = owner[inside]
         if not len(row):
             continue
         part = ((tokens[inside] >> np.uint64(32)) * count[row].astype(np.uint64)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (row[1:] != row[:-1])]))
         label = (level[row[first]].astype(np.uint64) << np.uint64(40)) + part[first]
-        keys.append(mix(np.add.reduceat(spread[inside], first) + mix(label + np.uint64(1))))
-        owners.append(row[first])
-        filled = np.bincount(row[first], minlength=len(sizes))
-        for r in np.flatnonzero(count - filled > spare[np.maximum(level, 0)]):
-            held = slice(*np.searchsorted(row[first], (r, r + 1)))
-            empty = np.setdiff1d(np.arange(count[r]), part[first[held]].astype(np.int64))
-            keys.append(mix(mix((np.uint64(level[r]) << np.uint64(40)) + empty.astype(np.uint64) + np.uint64(1))))
-            owners.append(np.full(len(empty), r))
-    if not keys:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
-
-
-def _least_per_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each key once with its smallest id, and links from the other ids to that one."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    fresh = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, bool)
-    least = ids[fresh][np.cumsum(fresh) - 1] if len(keys) else ids
-    links = np.stack([ids, least], 1)[~fresh & (ids != least)]
-    return keys[fresh], ids[fresh], np.unique(links, axis=0)
-
-
-def _prefix_rows(width: int, threshold: int, buckets: int):
-    """Per Arrow batch: document sizes and set fingerprints, links found inside
-    the batch, and the batch's prefix keys packed by bucket."""
+        keys.append(mix(np.add.reduceat(spread[inside], first) + mix(label + np.uint64(1))) & ~np.uint64(1))
+        places.append(2 * row[first] + step)
+        held[step] = np.bincount(row[first], minlength=len(sizes))
+        for r in np.flatnonzero(takes_part & (held[step] < lengths[step])):
+            own_parts = slice(*np.searchsorted(row[first], (r, r + 1)))
+            empty = np.setdiff1d(np.arange(count[r]), part[first[own_parts]].astype(np.int64))
+            keys.append(mix(mix((np.uint64(level[r]) << np.uint64(40)) + empty.astype(np.uint64) + np.uint64(1))) | np.uint64(1))
+            places.append(np.full(len(empty), 2 * r + step))
+            held[step, r] += len(empty)
+    return np.concatenate(keys), np.concatenate(places), held
+
+
+def _pack(bucket: np.ndarray, buckets: int, values: np.ndarray, slots: np.ndarray, width: int) -> Iterator[tuple]:
+    """One row per bucket: the lowest ``width`` bytes of its values, and its slots with their run lengths."""
+    order = np.lexsort((slots, bucket))
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    values, slots = values[order].view(np.uint8).reshape(-1, 8)[:, :width], slots[order]
+    for b in np.flatnonzero(np.diff(cuts)):
+        s, e = cuts[b], cuts[b + 1]
+        runs = np.flatnonzero(np.concatenate([[True], slots[s + 1:e] != slots[s:e - 1]]))
+        lengths = np.diff(np.append(runs, e - s)).astype(np.uint64)
+        yield int(b), _KEYS, values[s:e].tobytes(), np.stack([slots[s:e][runs], lengths]).tobytes()
+
+
+def _unpack(a: bytes, b: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    cut = np.frombuffer(a, np.uint8).reshape(-1, width)
+    values = np.zeros((len(cut), 8), np.uint8)
+    values[:, :width] = cut
+    slots, lengths = np.frombuffer(b, np.uint64).reshape(2, -1)
+    return values.view(np.uint64).ravel(), np.repeat(slots, lengths.astype(np.int64))
+
+
+def _packed_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["bucket", "kind", "a", "b"])
+
+
+def _key_rows(width: int, threshold: int, buckets: int):
+    """Per Arrow batch: facts of its documents by fingerprint of their set, and the keys of its sets by key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            facts, keys, owners = [], [], []
+            facts, keys, slots = [], [], []
             for chunk in chunks(batch.column(1)):
                 tokens, offsets = shingle_sets(words(chunk, fold_case=True), width)
-                sums = np.concatenate([[0], np.cumsum(mix(tokens ^ np.uint64(0xA5A5A5A5)), dtype=np.uint64)]).astype(np.uint64)
-                own = ids[chunk.first:chunk.first + chunk.rows]
-                facts.append(np.stack([own, np.diff(offsets), (sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)]))
-                found, rows = prefix_keys(tokens, offsets, threshold)
-                keys.append(found)
-                owners.append(own[rows])
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens ^ np.uint64(0xA5A5A5A5)), dtype=np.uint64)])
+                prints = mix(sums[offsets[1:]] - sums[offsets[:-1]]) >> np.uint64(1)
+                found, places, held = range_keys(tokens, offsets, threshold)
+                facts.append(np.stack([ids[chunk.first:chunk.first + chunk.rows], np.diff(offsets), prints.view(np.int64), *held]))
+                alone = np.zeros(chunk.rows, bool)  # equal sets of a chunk send their keys once
+                alone[np.unique(prints, return_index=True)[1]] = True
+                sent = alone[places // 2]
+                keys.append(found[sent])
+                slots.append(2 * prints[places[sent] // 2] + (places[sent] % 2).astype(np.uint64))
             if not facts:
                 continue
-            key, owner, links = _least_per_key(np.concatenate(keys), np.concatenate(owners))
-            bucket = (key % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            out = [(int(ids[0]) % buckets, 0, np.concatenate(facts, 1).tobytes(), b""),
-                   (int(ids[0]) % buckets, 1, links.T.tobytes(), b"")]
-            out += [(b, 2, key[order[s:e]].tobytes(), owner[order[s:e]].tobytes())
-                    for b, (s, e) in enumerate(zip(cuts[:-1], cuts[1:])) if e > s]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*out), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                ["bucket", "kind", "a", "b"])
+            fact, key = np.concatenate(facts, 1), np.concatenate(keys)
+            home = fact[2] % buckets
+            out = [(int(b), _FACTS, fact[:, home == b].tobytes(), b"") for b in np.unique(home)]
+            out += _pack((key >> np.uint64(8 * KEY_BYTES)) % np.uint64(buckets), buckets, key, np.concatenate(slots), KEY_BYTES)
+            yield _packed_batch(out)
 
     return run
 
 
-def _group_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket: pass document facts and links on, and link the members of each group."""
+def _shared_keys(buckets: int):
+    """Per bucket of keys: tell the sets of every key that others have too how common it is.
+
+    The answer orders keys from rare to common.  Below the count it holds a hash of the
+    key's sets, so keys of the same sets count as one group.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, slots = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+        for batch in batches:
+            passed = []
+            for row in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                if row[1] == _FACTS:
+                    passed.append(row)
+                else:
+                    key, slot = _unpack(row[2], row[3], KEY_BYTES)
+                    keys.append(key)
+                    slots.append(slot)
+            if passed:
+                yield _packed_batch(passed)
+        key, slot = np.concatenate(keys), np.concatenate(slots)
+        if not len(key):
+            return
+        order = np.lexsort((slot, key))
+        key, slot = key[order], slot[order]
+        fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (slot[1:] != slot[:-1])])
+        key, slot = key[fresh], slot[fresh]
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        count = np.diff(np.append(first, len(key)))
+        empty = key[first] & np.uint64(1)
+        rank = (empty << np.uint64(63)) | (np.minimum(count, 2**15 - 1).astype(np.uint64) << np.uint64(48))
+        rank |= np.add.reduceat(mix(slot), first) >> np.uint64(16)
+        told = np.repeat((count > 1) | (empty > 0), count)
+        rank, slot = np.repeat(rank, count)[told], slot[told]
+        if len(slot):
+            yield _packed_batch(list(_pack((slot >> np.uint64(1)) % np.uint64(buckets), buckets, rank, slot, 8)))
 
-    def rows(kind: int, a, b, c) -> pa.RecordBatch:
+    return run
+
+
+def _prefix_groups(threshold: int):
+    """Per bucket of sets: pass document facts on, and the groups in the prefix of each set."""
+
+    def rows(kind: int, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(a), kind, np.int32)), pa.array(a), pa.array(b), pa.array(c)],
                                           ["kind", "a", "b", "c"])
 
-    keys, owners = [], []
-    for batch in batches:
-        for kind, a, b in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
-            if kind == 0:
-                yield rows(0, *np.frombuffer(a, np.int64).reshape(3, -1))
-            elif kind == 1:
-                child, parent = np.frombuffer(a, np.int64).reshape(2, -1)
-                yield rows(1, child, parent, child)
-            else:
-                keys.append(np.frombuffer(a, np.uint64))
-                owners.append(np.frombuffer(b, np.int64))
-    if keys:
-        links = _least_per_key(np.concatenate(keys), np.concatenate(owners))[2]
-        yield rows(1, links[:, 0], links[:, 1], links[:, 0])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        facts, ranks, slots = [], [], []
+        for batch in batches:
+            for kind, a, b in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                if kind == _FACTS:
+                    fact = np.frombuffer(a, np.int64).reshape(5, -1)
+                    yield rows(_FACTS, *fact[:3])
+                    facts.append(fact[1:])
+                else:
+                    rank, slot = _unpack(a, b, 8)
+                    ranks.append(rank)
+                    slots.append(slot)
+        if not ranks:
+            return
+        sizes, prints, *held = np.concatenate(facts, 1)
+        prints, once = np.unique(prints, return_index=True)
+        alone = prefix_lengths(sizes[once], threshold) - np.stack(held)[:, once]
+        rank, slot = np.concatenate(ranks), np.concatenate(slots)
+        order = np.lexsort((rank, slot))
+        rank, slot = rank[order], slot[order]
+        first = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))
+        count = np.diff(np.append(first, len(slot)))
+        at = np.searchsorted(prints, (slot[first] >> np.uint64(1)).view(np.int64))
+        # Keys that no other set has come first in the order and take up their part of the prefix.
+        room = alone[(slot[first] & np.uint64(1)).astype(np.int64), at] + count
+        inside = np.arange(len(slot)) - np.repeat(first, count) < np.repeat(room, count)
+        groups = np.unique(np.stack([rank[inside].view(np.int64), (slot[inside] >> np.uint64(1)).view(np.int64)]), axis=1)
+        yield rows(_KEYS, groups[0], groups[1], groups[1])
+
+    return run
 
 
 def verified_links(ids: np.ndarray, sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
@@ -225,8 +305,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     spark = docs.sparkSession
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    packed = texts.mapInArrow(_prefix_rows(width, threshold, buckets), "bucket int, kind int, a binary, b binary")
-    rows = stored(packed.repartition(buckets, "bucket").mapInArrow(_group_rows, _ROWS), "prefix-groups")
+    packed = texts.mapInArrow(_key_rows(width, threshold, buckets), _PACKED)
+    shared = packed.repartition(buckets, "bucket").mapInArrow(_shared_keys(buckets), _PACKED)
+    rows = stored(shared.repartition(buckets, "bucket").mapInArrow(_prefix_groups(threshold), _ROWS), "prefix-groups")
 
     facts = rows.where("kind = 0").groupBy(F.col("a").alias("doc_id")).agg(F.min(F.struct("b", "c")).alias("s"))
     facts = facts.select("doc_id", F.col("s.b").alias("n_shingles"), F.col("s.c").alias("print"))
@@ -234,10 +315,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     chosen = facts.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("stands"))
     same = stored(facts.join(chosen, ["n_shingles", "print"]).select("doc_id", "stands", "n_shingles"), "equal-sets")
 
-    stands = same.select("doc_id", "stands")
-    grouped = (rows.where("kind = 1").select("a", "b").distinct()
-               .join(stands.toDF("a", "x"), "a").join(stands.toDF("b", "y"), "b")
-               .where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")))
+    groups = rows.where("kind = 1").select(F.col("a").alias("group"), F.col("b").alias("print"))
+    heads = groups.groupBy("group").agg(F.min("print").alias("head"), F.max("print").alias("last")).where("head != last")
+    pairs = groups.join(heads, "group").where("print != head").select("print", "head").distinct()
+    stands = chosen.select("print", "stands")
+    grouped = pairs.join(stands.toDF("print", "a"), "print").join(stands.toDF("head", "b"), "head").select("a", "b")
     children = components(grouped)
     cells = children.union(children.select("component", "component").distinct()).toDF("doc_id", "cell")
     cells = cells.join(same.select("doc_id", "n_shingles"), "doc_id")
