@@ -20,10 +20,11 @@ FORMAT_KINDS = [p.kind for p in FORMATS]
 _CANDIDATE = Pattern("entropy", r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}", border="[A-Za-z0-9+/_=-]",
                      hint=r"[A-Za-z0-9+/_=-]{20}")
 WINDOW = 20  # characters
+PIECE = 64  # windows scored in one go, so that the work on a string grows with its length only
 # Bits per character that a window must reach, by the characters a string is made of.
 ENTROPY_BY_CLASS = {"^[0-9a-fA-F]+$": 3.0, "^[0-9a-z]+$|^[0-9A-Z]+$": 3.5, "": 3.7}
 # Long strings that are no secrets: numbers, UUIDs, and words joined by signs with a number after them.
-ALLOWED = [r"^[0-9+/_=-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[A-Za-z]+([-_/=+][A-Za-z]+)*[-_/=]?[0-9]{1,4}$"]
+ALLOWED = [r"^[0-9+/_=-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^(?!.*([-_/=+]{2}|\+[0-9]))[A-Za-z][A-Za-z/_=+-]*[0-9]{1,4}$"]
 
 
 def highest_entropy(text: Column) -> Column:
@@ -31,7 +32,8 @@ def highest_entropy(text: Column) -> Column:
 
     With counts c of a window's characters, entropy is log2(w) - sum(c log2 c) / w.
     Moving on by one character changes two counts, so only their terms are
-    replaced in the running sum.
+    replaced in the running sum.  Long strings are scored in pieces that overlap by
+    a window less one character, so every window lies in one piece.
     """
 
     def term(count: Column) -> Column:
@@ -40,18 +42,21 @@ def highest_entropy(text: Column) -> Column:
     def occurrences(part: Column, char: Column) -> Column:
         return F.length(part) - F.length(F.replace(part, char, F.lit("")))
 
-    def move(state: Column, at: Column) -> Column:
-        entering, leaving = F.substring(text, at, F.lit(1)), F.substring(text, at - WINDOW, F.lit(1))
-        held = F.substring(text, F.greatest(at - WINDOW + 1, F.lit(1)), F.least(at - 1, F.lit(WINDOW - 1)))
-        more, fewer = occurrences(held, entering), occurrences(held, leaving)
-        total = (state["total"] + term(more + 1) - term(more)
-                 - F.when(at > WINDOW, term(fewer + 1) - term(fewer)).otherwise(0.0))
-        return F.struct(total.alias("total"), F.when(at >= WINDOW, F.least(state["least"], total))
-                        .otherwise(state["least"]).alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(1), F.length(text)), start, move)["least"]
-    return F.log2(F.lit(float(WINDOW))) - least / WINDOW
+    def least_sum(piece: Column) -> Column:
+        def move(state: Column, at: Column) -> Column:
+            entering, leaving = F.substring(piece, at, F.lit(1)), F.substring(piece, at - WINDOW, F.lit(1))
+            held = F.substring(piece, F.greatest(at - WINDOW + 1, F.lit(1)), F.least(at - 1, F.lit(WINDOW - 1)))
+            more, fewer = occurrences(held, entering), occurrences(held, leaving)
+            total = (state["total"] + term(more + 1) - term(more)
+                     - F.when(at > WINDOW, term(fewer + 1) - term(fewer)).otherwise(0.0))
+            return F.struct(total.alias("total"), F.when(at >= WINDOW, F.least(state["least"], total))
+                            .otherwise(state["least"]).alias("least"))
+
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+        return F.aggregate(F.sequence(F.lit(1), F.length(piece)), start, move)["least"]
+
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?=([\s\S]{{1,{PIECE + WINDOW - 1}}}))[\s\S]{{1,{PIECE}}}"), F.lit(1))
+    return F.log2(F.lit(float(WINDOW))) - F.array_min(F.transform(pieces, least_sum)) / WINDOW
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
