@@ -123,8 +123,9 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
     belief = F.create_map(*[x for (v, _), t in zip(counted, truth) for x in (F.lit(",".join(map(str, v))), F.lit(t))])
     judged = loose.withColumn("truth", belief[F.array_join(F.col("votes").cast("array<string>"), ",")])
     score, totals = F.lit(0.0), judged.agg(F.sum("truth").alias("yes"), F.sum(1 - F.col("truth")).alias("no")).first()
+    candidates = judged
     for name in names:
-        weights = judged.groupBy(name).agg(F.log((F.sum("truth") + 1) / (totals.yes + 2)).alias("yes"),
+        weights = candidates.groupBy(name).agg(F.log((F.sum("truth") + 1) / (totals.yes + 2)).alias("yes"),
                                            F.log((F.sum(1 - F.col("truth")) + 1) / (totals.no + 2)).alias("no"))
         judged = judged.join(weights.select(name, (F.col("yes") - F.col("no")).alias(f"w_{name}")), name)
         score = score + F.col(f"w_{name}")
