@@ -164,6 +164,7 @@ def _shared_keys(buckets: int):
             if passed:
                 yield _packed_batch(passed)
         key, slot = np.concatenate(keys), np.concatenate(slots)
+        del keys, slots
         if not len(key):
             return
         order = np.lexsort((slot, key))
@@ -306,8 +307,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     packed = texts.mapInArrow(_key_rows(width, threshold, buckets), _PACKED)
-    shared = packed.repartition(buckets, "bucket").mapInArrow(_shared_keys(buckets), _PACKED)
-    rows = stored(shared.repartition(buckets, "bucket").mapInArrow(_prefix_groups(threshold), _ROWS), "prefix-groups")
+    # A task holds its buckets in memory, so each gets one; hashing their numbers would give some tasks many.
+    shared = packed.repartitionById(buckets, "bucket").mapInArrow(_shared_keys(buckets), _PACKED)
+    rows = stored(shared.repartitionById(buckets, "bucket").mapInArrow(_prefix_groups(threshold), _ROWS), "prefix-groups")
 
     facts = rows.where("kind = 0").groupBy(F.col("a").alias("doc_id")).agg(F.min(F.struct("b", "c")).alias("s"))
     facts = facts.select("doc_id", F.col("s.b").alias("n_shingles"), F.col("s.c").alias("print"))
